@@ -48,13 +48,23 @@ def with_balanced_weights(df: DataFrame, label: str, weight_col: str = "weight")
     return df.join(F.broadcast(weights), df[label] == weights["_lab"], "left").drop("_lab")
 
 
+def binary_label(df: DataFrame, label: str) -> DataFrame:
+    """The label as a double carrying two-class metadata.
+
+    MLlib otherwise infers the number of classes from the largest label it
+    sees, so a training set holding one class would yield a one-class model.
+    """
+    meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": label}}
+    return df.withColumn(label, F.col(label).cast("double").alias(label, metadata=meta))
+
+
 def fit_logistic(train: DataFrame, C: float = 1.0, features: str = "features",
                  label: str = "label", max_iter: int = 1000, n_rows: int | None = None):
     n = n_rows if n_rows is not None else train.count()
     lr = LogisticRegression(featuresCol=features, labelCol=label, regParam=1.0 / (C * max(n, 1)),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=1e-10)
-    return lr.fit(train)
+    return lr.fit(binary_label(train, label))
 
 
 def fit_boosted(train: DataFrame, n_estimators: int = 100, learning_rate: float = 0.1,
@@ -65,7 +75,7 @@ def fit_boosted(train: DataFrame, n_estimators: int = 100, learning_rate: float
                         maxBins=255, lossType="logistic", seed=seed)
     if weight_col:
         gbt = gbt.setWeightCol(weight_col)
-    return gbt.fit(train)
+    return gbt.fit(binary_label(train, label))
 
 
 def fit_regressor(train: DataFrame, label: str, n_estimators: int = 100,
@@ -127,34 +137,44 @@ def cross_validate(data: DataFrame, candidates: Sequence[Candidate],
         n = tr.count()
         tr = compact(tr, n)
         va = pre.transform(valid).persist(StorageLevel.MEMORY_AND_DISK)
-        return tr, va, n
+        classes = {r[0] for r in va.select(F.col(label).cast("int")).distinct().collect()}
+        return tr, va, n, len(classes) == 2
 
     with ThreadPoolExecutor(max(1, min(parallelism, folds))) as pool:
         prepared = list(pool.map(prep, range(folds)))
 
     def run(task):
         k, ci = task
-        tr, va, n = prepared[k]
+        tr, va, n, two_class = prepared[k]
         model = candidates[ci].fit(tr, n)
-        return k, ci, evaluator.evaluate(model.transform(va))
+        # AUC is undefined on a validation fold holding one class.
+        return k, ci, (evaluator.evaluate(model.transform(binary_label(va, label)))
+                       if two_class else None)
 
     tasks = [(k, ci) for ci in range(len(candidates)) for k in range(folds)]
     scores: dict[int, list[float]] = {ci: [] for ci in range(len(candidates))}
     try:
         with ThreadPoolExecutor(max(1, parallelism)) as pool:
             for k, ci, auc in pool.map(run, tasks):
-                scores[ci].append(auc)
+                if auc is not None:
+                    scores[ci].append(auc)
     finally:
-        for tr, va, _ in prepared:
+        for tr, va, _, _ in prepared:
             tr.unpersist()
             va.unpersist()
-    return [(c, sum(scores[i]) / len(scores[i])) for i, c in enumerate(candidates)]
+    return [(c, sum(scores[i]) / len(scores[i]) if scores[i] else None)
+            for i, c in enumerate(candidates)]
 
 
 def best_per_model(results: Sequence[tuple[Candidate, float]]) -> dict[str, tuple[Candidate, float]]:
     """Highest mean AUC per model name, ties to the first in grid order."""
     best: dict[str, tuple[Candidate, float]] = {}
     for cand, auc in results:
-        if cand.model not in best or auc > best[cand.model][1]:
+        score = float("-inf") if auc is None else auc
+        if cand.model not in best:
+            best[cand.model] = (cand, auc)
+            continue
+        held = best[cand.model][1]
+        if score > (float("-inf") if held is None else held):
             best[cand.model] = (cand, auc)
     return best

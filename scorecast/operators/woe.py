@@ -120,4 +120,6 @@ def woe_value(x, edges: Sequence[float], woes: Sequence[float]):
         return F.lit(0.0)
     b = assign_bin(x.cast("double"), edges)
     table = F.array(*[F.lit(float(w)) for w in woes])
-    return F.coalesce(F.element_at(table, b), F.lit(0.0))
+    # Guard the lookup itself: the index is null for values without a bin.
+    return F.when(b.isNotNull() & (b >= 1) & (b <= len(woes)),
+                  F.get(table, b - 1)).otherwise(F.lit(0.0))

@@ -222,7 +222,7 @@ def _train_risk(spark: SparkSession, data_dir: str, logistic_grid=M.LOGISTIC_GRI
             parallelism=parallelism, prepare=lambda df: M.with_balanced_weights(df, LABEL))
         folded.unpersist()
         best = M.best_per_model(results)
-        cv_rows = [(c.model, M.params_text(c.params), float(auc),
+        cv_rows = [(c.model, M.params_text(c.params), None if auc is None else float(auc),
                     best[c.model][0] is c) for c, auc in results]
         write_table(spark.createDataFrame(
             cv_rows, "model string, params string, mean_auc double, is_best boolean"),
@@ -245,7 +245,7 @@ def _train_risk(spark: SparkSession, data_dir: str, logistic_grid=M.LOGISTIC_GRI
             auc = roc_auc(scored).collect()[0]["auc"]
             for k, v in cand.params.items():
                 metric_rows.append((name, "C" if k == "C" else k, float(v)))
-            metric_rows += [(name, "cv_auc", float(cv_auc))]
+            metric_rows += [(name, "cv_auc", None if cv_auc is None else float(cv_auc))]
             metric_rows += [(name, m, float(cm[m])) for m in ("accuracy", "precision", "recall",
                                                             "f1")]
             metric_rows.append((name, "roc_auc", None if auc is None else float(auc)))
