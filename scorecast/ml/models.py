@@ -61,10 +61,17 @@ def binary_label(df: DataFrame, label: str) -> DataFrame:
 def fit_logistic(train: DataFrame, C: float = 1.0, features: str = "features",
                  label: str = "label", max_iter: int = 1000, n_rows: int | None = None):
     n = n_rows if n_rows is not None else train.count()
+    labelled = binary_label(train, label)
+    classes = labelled.agg(F.count_distinct(label)).first()[0]
+    # With one class present the fit is that constant class.  The binomial
+    # family's constant-label shortcut points to class 1 whatever the class,
+    # while the multinomial one returns the observed class with both
+    # probabilities, so it stands in for that case only.
+    family = "binomial" if classes >= 2 else "multinomial"
     lr = LogisticRegression(featuresCol=features, labelCol=label, regParam=1.0 / (C * max(n, 1)),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=1e-10)
-    return lr.fit(binary_label(train, label))
+                            maxIter=max_iter, tol=1e-10, family=family)
+    return lr.fit(labelled)
 
 
 def fit_boosted(train: DataFrame, n_estimators: int = 100, learning_rate: float = 0.1,
@@ -119,7 +126,7 @@ def risk_candidates(logistic_grid: Sequence[dict] = LOGISTIC_GRID,
 def cross_validate(data: DataFrame, candidates: Sequence[Candidate],
                    fit_preprocessor: Callable[[DataFrame], PipelineModel],
                    label: str = "label", fold_col: str = "fold", folds: int = 5,
-                   parallelism: int = 8, prepare: Callable[[DataFrame], DataFrame] | None = None
+                   parallelism: int = 4, prepare: Callable[[DataFrame], DataFrame] | None = None
                    ) -> list[tuple[Candidate, float]]:
     """Mean validation ROC AUC of every candidate over the folds."""
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",

@@ -160,21 +160,32 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 def distinct_counts_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Distinct counts from HyperLogLog++ sketches, exact for small columns.
 
-    One pass sketches every column; columns whose estimate is small are then
-    counted exactly (their sets are small by construction), so small counts
-    are never approximations.
+    Values are unpivoted to (column, 64-bit hash) so that each column keeps
+    one sketch per task; columns whose estimate is small are then counted
+    exactly (their value sets are small by construction), so small counts are
+    never approximations.
     """
     spark = df.sparkSession
-    cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}")
-                   for i, c in enumerate(cols)]).collect()[0]
-    small = [c for i, c in enumerate(cols) if est[f"d{i}"] < exact_below]
+    fields = df.schema.fields
+
+    def key(f):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        return F.when(F.col(f.name).isNotNull(), F.xxhash64(c))
+
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), key(f).alias("h")) for i, f in enumerate(fields)]))
+        .alias("_p")).select("_p.*")
+    est = {r["i"]: r["d"] for r in long.groupBy("i").agg(
+        F.approx_count_distinct("h", rsd).alias("d")).collect()}
+    small = [f.name for i, f in enumerate(fields) if est.get(i, 0) < exact_below]
     exact = {}
     if small:
         got = df.agg(*[F.count_distinct(F.col(c)).alias(f"e{i}")
                        for i, c in enumerate(small)]).collect()[0]
         exact = {c: got[f"e{i}"] for i, c in enumerate(small)}
-    rows = [(c, int(exact.get(c, est[f"d{i}"]))) for i, c in enumerate(cols)]
+    rows = [(f.name, int(exact.get(f.name, est.get(i, 0)))) for i, f in enumerate(fields)]
     return spark.createDataFrame(rows, "column_name string, distinct_values bigint")
 
 

@@ -36,11 +36,26 @@ from scorecast.sources.tables import read_table, write_table
 _LOCKS: dict[str, threading.Lock] = {}
 
 
+def _code_digest() -> str:
+    """A digest of the library's source, so stored outputs never outlive the code."""
+    import hashlib
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def artifacts(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the stored outputs derived from one input folder."""
-    return work_dir(spark, "artifacts", fingerprint(os.path.abspath(data_dir)
-                                                    if "://" not in data_dir else data_dir,
-                                                    __version__))
+    """Folder of the stored outputs derived from one input folder and this code."""
+    source = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    return work_dir(spark, "artifacts", fingerprint(source, __version__, CODE_DIGEST))
 
 
 def _lock(key: str) -> threading.Lock:
@@ -209,7 +224,7 @@ def boosted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_risk(spark: SparkSession, data_dir: str, logistic_grid=M.LOGISTIC_GRID,
-                boosted_grid=M.BOOSTED_GRID, parallelism: int = 8) -> None:
+                boosted_grid=M.BOOSTED_GRID, parallelism: int = 4) -> None:
     base = artifacts(spark, data_dir)
     data = _risk_split(spark, data_dir)
     try:

@@ -12,11 +12,20 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "scorecast") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE, no web UI."""
+                  app_name: str = "scorecast", driver_memory: str = "8g") -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE, no web UI.
+
+    Model tuning runs many short jobs; the status store keeps a bounded
+    history of them so that the driver heap does not grow with the run.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.ui.retainedJobs", "200")
+        .config("spark.ui.retainedStages", "200")
+        .config("spark.ui.retainedTasks", "5000")
+        .config("spark.sql.ui.retainedExecutions", "50")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
