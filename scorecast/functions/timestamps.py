@@ -29,28 +29,36 @@ TIME_PATTERN = (
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, TIME_PATTERN, idx)
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def _parts(text: Column) -> dict[str, Column]:
-    ok = text.rlike(TIME_PATTERN)
-    year = _group(text, 1).try_cast("int")
-    month = _group(text, 2).try_cast("int")
-    day = _group(text, 3).try_cast("int")
-    hour = _group(text, 4).try_cast("int")
-    minute = _group(text, 5).try_cast("int")
-    sec = _group(text, 6).try_cast("int")
-    frac = F.rpad(_group(text, 8), 6, "0").substr(1, 6)
-    seconds = F.concat(_group(text, 6), F.lit("."), frac).try_cast("decimal(8,6)")
-    sign = F.when(_group(text, 10) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(_group(text, 11) == "", F.lit(0)).otherwise(_group(text, 11).try_cast("int"))
-    off_m = F.when(_group(text, 12) == "", F.lit(0)).otherwise(_group(text, 12).try_cast("int"))
+    """Fields of a time text, read by position once one pattern match has validated it.
+
+    Only the validating ``rlike`` is a regular expression; every field is a
+    fixed-position substring, which keeps parsing cheap per row.
+    """
+    ok = F.coalesce(text.rlike(TIME_PATTERN), F.lit(False))
+    tail = F.substring(text, -6, 6)
+    has_offset = ok & F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":")
+    zone_len = (F.when(has_offset, F.lit(6))
+                .when(text.endswith("Z"), F.lit(1)).otherwise(F.lit(0)))
+    # characters 20.. hold an optional ".fraction" before the zone
+    frac_len = F.length(text) - F.lit(20) - zone_len
+    frac = F.when(frac_len > 0, text.substr(F.lit(21), frac_len)).otherwise(F.lit(""))
+    frac6 = F.rpad(frac, 6, "0").substr(1, 6)
+    sec = _digits(text, 18, 2)
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), frac6).try_cast("decimal(8,6)")
+    hour, minute = _digits(text, 12, 2), _digits(text, 15, 2)
+    off_h = F.when(has_offset, _digits(tail, 2, 2)).otherwise(F.lit(0))
+    off_m = F.when(has_offset, _digits(tail, 5, 2)).otherwise(F.lit(0))
+    sign = F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     valid = ok & (sec < 60) & (hour < 24) & (minute < 60) & (off_h <= 18) & (off_m < 60)
-    offset_seconds = sign * (off_h * 3600 + off_m * 60)
     return {
-        "valid": valid, "year": year, "month": month, "day": day, "hour": hour,
-        "minute": minute, "seconds": seconds, "offset_seconds": offset_seconds,
+        "valid": valid, "year": _digits(text, 1, 4), "month": _digits(text, 6, 2),
+        "day": _digits(text, 9, 2), "hour": hour, "minute": minute, "seconds": seconds,
+        "offset_seconds": sign * (off_h * 3600 + off_m * 60),
     }
 
 

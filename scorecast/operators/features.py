@@ -20,8 +20,13 @@ def parse_times(df: DataFrame, time_col: str = "TransactionStartTime") -> DataFr
 
 
 def datetime_features(df: DataFrame, time_col: str = "TransactionStartTime") -> DataFrame:
-    """Add hour, day of month, month and year of the time as written."""
-    return df.withColumns(calendar_parts(local_time(F.col(time_col))))
+    """Add hour, day of month, month and year of the time as written.
+
+    The text is parsed once into a column of its own; deriving the four
+    parts from the parse expression directly would repeat it per part.
+    """
+    staged = df.withColumn("_local_time", local_time(F.col(time_col)))
+    return staged.withColumns(calendar_parts(F.col("_local_time"))).drop("_local_time")
 
 
 def attach_aggregates(df: DataFrame, aggregates: DataFrame,

@@ -27,42 +27,57 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "column_name",
     return df.select(pairs.alias("_p")).select("_p.*").where(F.col(value).isNotNull())
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                    single_task_rows: int | None = None) -> DataFrame:
     """Rows (column_name, prob_index, prob, value) with exact interpolated quantiles.
 
-    Columns without any non-null value produce no rows.
+    Computed eagerly, like any fit: the distinct-value counts are persisted
+    for the few passes that need them, and the (columns x probabilities)
+    result comes back as a small DataFrame.  Columns without any non-null
+    value produce no rows.
     """
-    counts = long_values(df, cols).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = rows_before(counts, ["v"], ["_n"], by=["column_name"])
-    totals = ordered.groupBy("column_name").agg(F.max("_n_total").alias("_total"))
-    prob_array = F.array(*[F.struct(F.lit(i).alias("prob_index"), F.lit(float(p)).alias("prob"))
-                           for i, p in enumerate(probs)])
-    targets = (totals.select("column_name", "_total", F.explode(prob_array).alias("_q"))
-               .select("column_name", "_total", "_q.*")
-               .withColumn("_pos", (F.col("_total") - 1) * F.col("prob"))
-               .withColumn("_lo", F.floor("_pos").cast("long"))
-               .withColumn("_hi", F.least(F.ceil("_pos").cast("long"), F.col("_total") - 1))
-               .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    wanted = targets.select(
-        "column_name", "prob_index", "prob", "_frac",
-        F.explode(F.array(F.struct(F.lit("lo").alias("_side"), F.col("_lo").alias("_k")),
-                          F.struct(F.lit("hi").alias("_side"), F.col("_hi").alias("_k"))))
-        .alias("_w")).select(F.col("column_name").alias("_wcol"), "prob_index", "prob", "_frac",
-                             "_w.*")
-    # ``wanted`` has (columns x probabilities x 2) rows: broadcasting it is size-bounded.
-    hit = ordered.join(
-        F.broadcast(wanted),
-        (F.col("column_name") == F.col("_wcol"))
-        & (F.col("_k") >= F.col("_n_before"))
-        & (F.col("_k") < F.col("_n_before") + F.col("_n")),
-        "inner").select("column_name", "prob_index", "prob", "_frac", "_side", "v")
-    picked = hit.groupBy("column_name", "prob_index", "prob").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("v"))).alias("_vhi"),
-        F.max("_frac").alias("_frac"))
-    value = F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(
-        F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    return picked.select("column_name", "prob_index", "prob", value.alias("value"))
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    schema = "column_name string, prob_index int, prob double, value double"
+    counts = (long_values(df, cols).groupBy("column_name", "v")
+              .agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        extra = {} if single_task_rows is None else {"single_task_rows": single_task_rows}
+        ordered = rows_before(counts, ["v"], ["_n"], by=["column_name"], **extra)
+        totals = {r["column_name"]: r["t"] for r in
+                  counts.groupBy("column_name").agg(F.sum("_n").alias("t")).collect()}
+        wanted_rows = []
+        for c, total in totals.items():
+            for i, p in enumerate(probs):
+                pos = (total - 1) * float(p)
+                lo = int(pos // 1)
+                hi = min(lo + 1 if pos > lo else lo, total - 1)
+                for side, k in (("lo", lo), ("hi", hi)):
+                    wanted_rows.append((c, i, float(p), pos - lo, side, k))
+        if not wanted_rows:
+            return spark.createDataFrame([], schema)
+        wanted = spark.createDataFrame(
+            wanted_rows, "_wcol string, prob_index int, prob double, _frac double, _side string, "
+                         "_k long")
+        # (columns x probabilities x 2) rows: broadcasting them is size-bounded
+        hit = ordered.join(
+            F.broadcast(wanted),
+            (F.col("column_name") == F.col("_wcol"))
+            & (F.col("_k") >= F.col("_n_before"))
+            & (F.col("_k") < F.col("_n_before") + F.col("_n")),
+            "inner").select("column_name", "prob_index", "prob", "_frac", "_side", "v")
+        picked = {}
+        for r in hit.collect():
+            key = (r["column_name"], r["prob_index"], r["prob"])
+            picked.setdefault(key, {"_frac": r["_frac"]})[r["_side"]] = r["v"]
+    finally:
+        counts.unpersist()
+    rows = []
+    for (c, i, p), got in sorted(picked.items()):
+        lo, hi, frac = got["lo"], got["hi"], got["_frac"]
+        rows.append((c, i, p, lo if frac == 0 else lo + frac * (hi - lo)))
+    return spark.createDataFrame(rows, schema)
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
