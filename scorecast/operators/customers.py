@@ -49,15 +49,27 @@ def rfm_metrics(df: DataFrame, customer_col: str = "CustomerId",
     parseable time), frequency counts rows with a parseable time and monetary
     is the signed sum of amounts (0 when none).
     """
+    return rfm_from_parts(rfm_parts(df, customer_col, amount_col, time_col), customer_col)
+
+
+def rfm_parts(df: DataFrame, customer_col: str = "CustomerId", amount_col: str = "Amount",
+              time_col: str = "TransactionStartTime") -> DataFrame:
+    """Per customer id (the null id included): latest instant, dated rows, amount sum.
+
+    The null-id row keeps the snapshot (the latest instant over all rows)
+    computable from this small table alone.
+    """
     timed = with_event_time(df.select(customer_col, amount_col, time_col), time_col)
-    snapshot = timed.select(
-        (F.max("_event_time") + F.expr("INTERVAL 1 DAY")).alias("snapshot")).scalar()
-    per = (timed.where(F.col(customer_col).isNotNull())
-           .groupBy(customer_col)
-           .agg(F.max("_event_time").alias("_last"),
-                F.count("_event_time").alias("frequency"),
-                F.coalesce(F.sum(amount_col), F.lit(0.0)).alias("monetary")))
-    return per.select(
+    return (timed.groupBy(customer_col)
+            .agg(F.max("_event_time").alias("_last"),
+                 F.count("_event_time").alias("frequency"),
+                 F.coalesce(F.sum(amount_col), F.lit(0.0)).alias("monetary")))
+
+
+def rfm_from_parts(parts: DataFrame, customer_col: str = "CustomerId") -> DataFrame:
+    """RFM metrics from :func:`rfm_parts`; the snapshot is its latest instant + 24 h."""
+    snapshot = parts.select((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("s")).scalar()
+    return parts.where(F.col(customer_col).isNotNull()).select(
         customer_col,
         whole_days_between(F.col("_last"), snapshot).alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),

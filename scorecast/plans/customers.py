@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorecast.operators import customers as C
 from scorecast.plans.inputs import transactions
+from scorecast.session import materialize
 
 
 def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,14 +15,21 @@ def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.customer_aggregates(transactions(spark, data_dir))
 
 
+def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM per customer from one pass over the export, the per-customer part stored once."""
+    parts = materialize(C.rfm_parts(transactions(spark, data_dir)))
+    return C.rfm_from_parts(parts)
+
+
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
-    return C.rfm_metrics(transactions(spark, data_dir))
+    return rfm_table(spark, data_dir)
 
 
 def rfm_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM metrics with the rank-sum risk score per customer."""
-    return C.rfm_risk_score(C.rfm_metrics(transactions(spark, data_dir))).select(
+    rfm = materialize(rfm_table(spark, data_dir))
+    return C.rfm_risk_score(rfm).select(
         "CustomerId", "recency", "frequency", "monetary", "risk_score")
 
 

@@ -30,7 +30,7 @@ from scorecast.operators.split import stratified_folds
 from scorecast.operators.split import train_test_split as split_customers
 from scorecast.plans.inputs import transactions
 from scorecast.schemas import LABEL, NUMERIC_FEATURES, TRANSACTION_COLUMNS
-from scorecast.session import fingerprint, work_dir
+from scorecast.session import fingerprint, materialize, work_dir
 from scorecast.sources.tables import read_table, write_table
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -76,12 +76,16 @@ def _stored(spark: SparkSession, path: str, build) -> DataFrame:
 
 
 def rfm_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.rfm_risk_score(C.rfm_metrics(transactions(spark, data_dir)))
+    """RFM metrics and rank-sum score per customer, materialized once."""
+    from scorecast.plans.customers import rfm_table
+    rfm = materialize(rfm_table(spark, data_dir))
+    return materialize(C.rfm_risk_score(rfm))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered on standardized RFM (k-means, k = min(3, customers))."""
-    rfm = C.rfm_metrics(transactions(spark, data_dir))
+    from scorecast.plans.customers import rfm_table
+    rfm = materialize(rfm_table(spark, data_dir))
     return L.rfm_clusters(rfm).where(F.col("cluster").isNotNull()).select(
         "CustomerId", "recency", "frequency", "monetary", "cluster")
 
@@ -89,17 +93,17 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_labels(spark: SparkSession, data_dir: str, pick: str = "most_engaged") -> DataFrame:
     """The proxy label table, stored: RFM, cluster, rank-sum score and label."""
     def build():
-        clustered = L.rfm_clusters(rfm_scored(spark, data_dir))
-        return L.proxy_label(clustered, pick).select(
-            "CustomerId", "recency", "frequency", "monetary", "cluster", "risk_score",
-            "is_high_risk")
+        return proxy_label(spark, data_dir, pick)
     suffix = "" if pick == "most_engaged" else f"-{pick}"
     return _stored(spark, f"{artifacts(spark, data_dir)}/labels{suffix}", build)
 
 
-def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def proxy_label(spark: SparkSession, data_dir: str, pick: str = "most_engaged") -> DataFrame:
     """Per customer: RFM, cluster, rank-sum score and the proxy risk label."""
-    return customer_labels(spark, data_dir)
+    clustered = materialize(L.rfm_clusters(rfm_scored(spark, data_dir)))
+    return L.proxy_label(clustered, pick).select(
+        "CustomerId", "recency", "frequency", "monetary", "cluster", "risk_score",
+        "is_high_risk")
 
 
 def attach_label(transactions_df: DataFrame, labels: DataFrame) -> DataFrame:

@@ -90,3 +90,14 @@ def local_path(path: str) -> str | None:
     if "://" in path or path.startswith("hdfs:"):
         return None
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write a derived table to the shared checkpoint folder and read it from there.
+
+    Used for small derived tables (one row per customer) that later steps
+    read several times: they are computed once, and lineage is cut so that a
+    lost executor does not send the job back to the raw scan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
