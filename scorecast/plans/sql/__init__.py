@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what some queries return, used as their reference tests.
+"""DuckDB SQL stating what some queries return, used to test them.
 
 Each ``NAME.sql`` file here runs over views named after the input tables
 (``txn_raw``, ``txn_csv_lines``, ``score_requests``) and returns the same

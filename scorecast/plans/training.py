@@ -31,7 +31,7 @@ from scorecast.operators.split import train_test_split as split_customers
 from scorecast.plans.inputs import transactions
 from scorecast.schemas import LABEL, NUMERIC_FEATURES, TRANSACTION_COLUMNS
 from scorecast.session import fingerprint, materialize, work_dir
-from scorecast.sources.tables import read_table, write_table
+from scorecast.sources.tables import load_model, read_table, save_model, write_table
 
 _LOCKS: dict[str, threading.Lock] = {}
 
@@ -120,14 +120,14 @@ def attach_label(transactions_df: DataFrame, labels: DataFrame) -> DataFrame:
 def run_preprocess(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Raw export -> processed table, fitted preprocessor and IV table, all stored.
 
-    Reruns overwrite earlier outputs.
+    A rerun publishes new versions, which replace the earlier outputs for readers.
     """
     raw = transactions(spark, data_dir)
     processed = attach_label(feature_job(raw), customer_labels(spark, data_dir))
     write_table(processed, f"{out_dir}/processed")
     stored = read_table(spark, f"{out_dir}/processed")
     preprocessor = fit_standard_preprocessor(stored)
-    preprocessor.write().overwrite().save(f"{out_dir}/standard_preprocessor")
+    save_model(spark, preprocessor, f"{out_dir}/standard_preprocessor")
     woe = W.woe_bins(stored.select(LABEL, *NUMERIC_FEATURES), NUMERIC_FEATURES, LABEL)
     write_table(W.iv_table(woe), f"{out_dir}/iv")
     return stored
@@ -248,7 +248,7 @@ def _train_risk(spark: SparkSession, data_dir: str, logistic_grid=M.LOGISTIC_GRI
             f"{base}/risk_cv")
 
         pre = fit_woe_preprocessor(train, LABEL)
-        pre.write().overwrite().save(f"{base}/risk_woe_preprocessor")
+        save_model(spark, pre, f"{base}/risk_woe_preprocessor")
         tr = M.with_balanced_weights(pre.transform(train), LABEL).persist(
             StorageLevel.MEMORY_AND_DISK)
         n = tr.count()
@@ -257,7 +257,7 @@ def _train_risk(spark: SparkSession, data_dir: str, logistic_grid=M.LOGISTIC_GRI
         for name, (cand, cv_auc) in sorted(best.items()):
             model = cand.fit(tr, n)
             pipeline = PipelineModel([*pre.stages, model])
-            pipeline.write().overwrite().save(f"{base}/risk_{name}")
+            save_model(spark, pipeline, f"{base}/risk_{name}")
             scored = M.probability_of_one(pipeline.transform(test)).select(
                 F.col(LABEL).alias("y"), "p")
             cm = classification_metrics(scored).collect()[0]
@@ -281,18 +281,18 @@ def ensure_risk_training(spark: SparkSession, data_dir: str) -> str:
     with _lock(base + "/risk"):
         try:
             read_table(spark, f"{base}/risk_metrics").take(1)
-            load_risk_model(base)
+            load_risk_model(spark, base)
         except Exception:
             _train_risk(spark, data_dir)
     return base
 
 
-def load_risk_model(base: str) -> tuple[str, PipelineModel]:
+def load_risk_model(spark: SparkSession, base: str) -> tuple[str, PipelineModel]:
     """The stored risk model: boosted if it loads, else logistic."""
     errors = []
     for name in ("boosted", "logistic"):
         try:
-            return name, PipelineModel.load(f"{base}/risk_{name}")
+            return name, load_model(spark, f"{base}/risk_{name}")
         except Exception as err:
             errors.append(f"{name}: {err}")
     raise FileNotFoundError("no loadable risk model: " + "; ".join(errors))
@@ -314,16 +314,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the trained risk pipeline, reload it, and score every customer with both."""
     from scorecast.sources.tables import run_dir
     base = ensure_risk_training(spark, data_dir)
-    _, in_memory = load_risk_model(base)
+    _, in_memory = load_risk_model(spark, base)
     target = run_dir(spark, "model-roundtrip")
     for name in ("boosted", "logistic"):
         try:
-            PipelineModel.load(f"{base}/risk_{name}").write().overwrite().save(
-                f"{target}/risk_{name}")
+            save_model(spark, load_model(spark, f"{base}/risk_{name}"), f"{target}/risk_{name}")
         except Exception:
             continue
-    in_memory.write().overwrite().save(f"{target}/in_memory")
-    _, reloaded = load_risk_model(target)
+    _, reloaded = load_risk_model(spark, target)
     customers = customer_rows(spark, data_dir)
     before = M.probability_of_one(in_memory.transform(customers)).select(
         "CustomerId", F.col("p").alias("p_before"))
@@ -343,11 +341,19 @@ def _row_keys(df: DataFrame) -> DataFrame:
                                                  F.row_number().over(w).cast("string")))
 
 
-def _train_loans(spark: SparkSession, data_dir: str) -> None:
-    base = artifacts(spark, data_dir)
+def _train_loans(spark: SparkSession, data_dir: str, split_by: str = "row") -> None:
+    """Fit both loan regressors and store models, test predictions and metrics.
+
+    ``split_by="row"`` splits transactions 80/20 (targets are per customer, so
+    a customer's rows fall on both sides); ``split_by="customer"`` keeps each
+    customer's rows on one side, which removes that leak.
+    """
+    suffix = "" if split_by == "row" else f"-by-{split_by}"
+    base = artifacts(spark, data_dir) + suffix
     rows = _row_keys(loan_training_set(transactions(spark, data_dir)))
-    keys = split_customers(rows.select("_row_key").distinct(), key="_row_key")
-    data = rows.join(keys, "_row_key", "inner").persist(StorageLevel.MEMORY_AND_DISK)
+    key = "_row_key" if split_by == "row" else "CustomerId"
+    keys = split_customers(rows.select(key).distinct(), key=key)
+    data = rows.join(keys, key, "inner").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_raw = data.where(~F.col("is_test")).drop("is_test")
         test_raw = data.where(F.col("is_test")).drop("is_test")
@@ -365,7 +371,7 @@ def _train_loans(spark: SparkSession, data_dir: str) -> None:
         metric_rows = []
         for name, target in (("loan_amount", "LoanAmount"), ("loan_duration", "LoanDuration")):
             model = M.fit_regressor(tr, target)
-            PipelineModel([*pre.stages, model]).write().overwrite().save(f"{base}/{name}")
+            save_model(spark, PipelineModel([*pre.stages, model]), f"{base}/{name}")
             predictions = model.transform(predictions).withColumnRenamed(
                 "prediction", f"{name}_prediction")
         predictions = predictions.drop("features")
@@ -382,21 +388,22 @@ def _train_loans(spark: SparkSession, data_dir: str) -> None:
         data.unpersist()
 
 
-def ensure_loan_training(spark: SparkSession, data_dir: str) -> str:
-    base = artifacts(spark, data_dir)
+def ensure_loan_training(spark: SparkSession, data_dir: str, split_by: str = "row") -> str:
+    """Train the loan regressors once per input folder; returns their folder."""
+    base = artifacts(spark, data_dir) + ("" if split_by == "row" else f"-by-{split_by}")
     with _lock(base + "/loans"):
         try:
             read_table(spark, f"{base}/loan_metrics").take(1)
-            PipelineModel.load(f"{base}/loan_amount")
-            PipelineModel.load(f"{base}/loan_duration")
+            load_model(spark, f"{base}/loan_amount")
+            load_model(spark, f"{base}/loan_duration")
         except Exception:
-            _train_loans(spark, data_dir)
+            _train_loans(spark, data_dir, split_by)
     return base
 
 
-def train_loan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_loan_job(spark: SparkSession, data_dir: str, split_by: str = "row") -> DataFrame:
     """Test error of the loan amount and loan duration regressors."""
-    return read_table(spark, f"{ensure_loan_training(spark, data_dir)}/loan_metrics")
+    return read_table(spark, f"{ensure_loan_training(spark, data_dir, split_by)}/loan_metrics")
 
 
 def loan_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:

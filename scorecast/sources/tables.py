@@ -1,33 +1,68 @@
-"""Writing and reading the stored tables the jobs hand to each other."""
+"""Stored tables and models that the jobs hand to each other.
+
+A stored table is a folder holding immutable versions plus a pointer log:
+each write adds a new version folder and appends one pointer row, and a read
+takes the newest version.  Rewriting a table therefore replaces what readers
+see without deleting anything: earlier versions stay where they were, so no
+job ever removes data it did not create in the same run.
+"""
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorecast.schemas import HISTORY_SCHEMA
 from scorecast.session import work_dir
 
+POINTER_SCHEMA = "version string"
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _publish(spark: SparkSession, path: str, version: str) -> None:
+    spark.createDataFrame([(version,)], POINTER_SCHEMA).coalesce(1).write.mode("append") \
+        .parquet(f"{path}/_pointers")
+
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as Parquet, replacing an earlier copy by default."""
-    df.write.mode(mode).parquet(path)
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest published version of a stored table or model."""
+    row = spark.read.schema(POINTER_SCHEMA).parquet(f"{path}/_pointers").agg(
+        F.max("version").alias("v")).first()
+    if row is None or row["v"] is None:
+        raise FileNotFoundError(f"nothing stored at {path}")
+    return row["v"]
+
+
+def write_table(df: DataFrame, path: str) -> str:
+    """Store ``df`` as a new version of the table at ``path``; returns the version."""
+    version = _new_version()
+    df.write.mode("errorifexists").parquet(f"{path}/v/{version}")
+    _publish(df.sparkSession, path, version)
+    return version
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest version of a stored table."""
+    location = f"{path}/v/{latest_version(spark, path)}"
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.parquet(location)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table; a path that does not exist gives an empty table of ``schema``."""
+    """Read a stored table; one that was never written gives an empty table of ``schema``."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        return read_table(spark, path, schema)
+    except (FileNotFoundError, AnalysisException) as err:
+        if isinstance(err, FileNotFoundError) or "PATH_NOT_FOUND" in str(err) \
+                or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
 
@@ -37,6 +72,20 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return read_table_or_empty(spark, path, HISTORY_SCHEMA)
 
 
+def save_model(spark: SparkSession, model, path: str) -> str:
+    """Save a fitted pipeline as a new version at ``path``."""
+    version = _new_version()
+    model.write().save(f"{path}/v/{version}")
+    _publish(spark, path, version)
+    return version
+
+
+def load_model(spark: SparkSession, path: str):
+    """Load the newest saved version of a pipeline."""
+    from pyspark.ml import PipelineModel
+    return PipelineModel.load(f"{path}/v/{latest_version(spark, path)}")
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared work area for one run of a job."""
     return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -26,7 +26,7 @@ def test_least_engaged_matches_sql(spark, mid_dir):
 
 
 EDGE_ROWS = [
-    # seq, customer, amount, time
+    # made-up rows for the test: seq, customer, amount, time
     (1, "A", 100.0, "2018-11-15 02:18:49"),
     (2, "A", -20.0, "2018-11-20 23:00:00"),
     (3, "A", 40.0, "2018-11-17 01:00:00"),

@@ -18,6 +18,7 @@ from scorecast.operators import customers as C
 from scorecast.operators.split import stratified_folds, train_test_split
 from scorecast.plans.inputs import transactions
 
+# A made-up transaction for the test.
 ONE_ROW = [("t1", "CustomerId_1", 100.0, 100.0, "2018-11-15 02:18:49+00:00", "UGX", "256",
             "airtime", "2", "ChannelId_3", "ProviderId_6", "ProductId_10")]
 ONE_ROW_SCHEMA = ("TransactionId string, CustomerId string, Amount double, Value double, "
@@ -35,7 +36,7 @@ def test_one_row_standard_preprocessor(spark, scratch):
     model = fit_standard_preprocessor(raw)
     out = model.transform(raw).select(vector_to_array("features").alias("f")).first().f
     assert out == [0.0, 0.0, 1, 1, 1, 1, 1, 1, 1]
-    model.write().overwrite().save(os.path.join(scratch, "pre"))
+    model.write().save(os.path.join(scratch, "pre"))
     again = PipelineModel.load(os.path.join(scratch, "pre"))
     assert again.transform(raw).select(vector_to_array("features").alias("f")).first().f == out
 
