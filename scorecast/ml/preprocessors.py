@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from scorecast.ml.stages import (EnsureColumns, MedianImputer, ModeImputer, PopulationScaler,
                                  WoEEncoder, select_by_iv)
 from scorecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from scorecast.session import spread_for_reuse
 
 
 def _categorical_stages(df: DataFrame, categorical: Sequence[str]):
@@ -47,7 +48,8 @@ def fit_standard_preprocessor(df: DataFrame, numeric: Sequence[str] = tuple(NUME
     """Fit the standard preprocessing; a numeric column all-null at fit is dropped."""
     numeric, categorical = list(numeric), list(categorical)
     stages = []
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread_for_reuse(df).persist(StorageLevel.MEMORY_AND_DISK)
+    data = cached
     try:
         if add_missing:
             ensure = EnsureColumns(inputCols=numeric + categorical)
@@ -62,7 +64,7 @@ def fit_standard_preprocessor(df: DataFrame, numeric: Sequence[str] = tuple(NUME
                                     handleInvalid="keep")
         stages += [imputer, scaler, *cat_stages, assembler]
     finally:
-        df.unpersist()
+        cached.unpersist()
     return PipelineModel(stages)
 
 
@@ -82,7 +84,8 @@ def fit_woe_preprocessor(df: DataFrame, label: str,
     numeric = [c for c in numeric if c not in woe_cols]
     categorical = list(categorical)
     stages = []
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread_for_reuse(df).persist(StorageLevel.MEMORY_AND_DISK)
+    data = cached
     try:
         if add_missing:
             ensure = EnsureColumns(inputCols=woe_cols + numeric + categorical)
@@ -111,7 +114,7 @@ def fit_woe_preprocessor(df: DataFrame, label: str,
             outputCol=output, handleInvalid="keep")
         stages += [*cat_stages, assembler]
     finally:
-        df.unpersist()
+        cached.unpersist()
     return PipelineModel(stages)
 
 
