@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from scorecast.ml.stages import (EnsureColumns, MedianImputer, ModeImputer, PopulationScaler,
                                  WoEEncoder, select_by_iv)
 from scorecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from scorecast.session import spread_for_reuse
 
 
 def _categorical_stages(df: DataFrame, categorical: Sequence[str]):
@@ -48,7 +47,7 @@ def fit_standard_preprocessor(df: DataFrame, numeric: Sequence[str] = tuple(NUME
     """Fit the standard preprocessing; a numeric column all-null at fit is dropped."""
     numeric, categorical = list(numeric), list(categorical)
     stages = []
-    cached = spread_for_reuse(df).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     data = cached
     try:
         if add_missing:
@@ -84,7 +83,7 @@ def fit_woe_preprocessor(df: DataFrame, label: str,
     numeric = [c for c in numeric if c not in woe_cols]
     categorical = list(categorical)
     stages = []
-    cached = spread_for_reuse(df).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     data = cached
     try:
         if add_missing:

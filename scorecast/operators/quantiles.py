@@ -119,12 +119,15 @@ def assign_bin(x, edges: Sequence[float]):
     """Right-closed bin index of ``x`` over literal ``edges`` (first bin closed).
 
     Bin 1 is ``[e0, e1]`` and bin i is ``(e(i-1), e(i)]``; values outside
-    ``[e0, en]`` and nulls get null.  A single edge makes a single bin.
+    ``[e0, en]`` and nulls get null.  A single edge makes a single bin.  The
+    bins are a CASE chain over literals, which stays in generated code.
     """
     x = F.col(x) if isinstance(x, str) else x
     if not edges:
         return F.lit(None).cast("int")
-    lit_edges = F.array(*[F.lit(float(e)) for e in edges])
-    below = F.size(F.filter(lit_edges, lambda e: e < x))
-    inside = (x >= F.lit(float(edges[0]))) & (x <= F.lit(float(edges[-1])))
-    return F.when(x.isNotNull() & inside, F.greatest(below, F.lit(1))).cast("int")
+    lo, hi = float(edges[0]), float(edges[-1])
+    outside = x.isNull() | (x < F.lit(lo)) | (x > F.lit(hi))
+    expr = F.when(outside, F.lit(None).cast("int"))
+    for i, e in enumerate(edges[1:-1], start=1):
+        expr = expr.when(x <= F.lit(float(e)), F.lit(i))
+    return expr.otherwise(F.lit(max(len(edges) - 1, 1)))

@@ -114,12 +114,19 @@ def woe_lookup(bins_rows, features: Sequence[str]) -> dict[str, list[float]]:
 
 
 def woe_value(x, edges: Sequence[float], woes: Sequence[float]):
-    """The WoE of the bin holding ``x``; 0 for null, out-of-range or unfitted."""
+    """The WoE of the bin holding ``x``; 0 for null, out-of-range or unfitted.
+
+    One CASE chain over the literal edges maps each value range straight to
+    its WoE (bins as in :func:`assign_bin`).
+    """
     x = F.col(x) if isinstance(x, str) else x
     if not edges or not woes:
         return F.lit(0.0)
-    b = assign_bin(x.cast("double"), edges)
-    table = F.array(*[F.lit(float(w)) for w in woes])
-    # Guard the lookup itself: the index is null for values without a bin.
-    return F.when(b.isNotNull() & (b >= 1) & (b <= len(woes)),
-                  F.get(table, b - 1)).otherwise(F.lit(0.0))
+    x = x.cast("double")
+    n_bins = max(len(edges) - 1, 1)
+    woes = list(woes) + [0.0] * (n_bins - len(woes))
+    outside = x.isNull() | (x < F.lit(float(edges[0]))) | (x > F.lit(float(edges[-1])))
+    expr = F.when(outside, F.lit(0.0))
+    for i, e in enumerate(edges[1:-1], start=1):
+        expr = expr.when(x <= F.lit(float(e)), F.lit(float(woes[i - 1])))
+    return expr.otherwise(F.lit(float(woes[n_bins - 1])))

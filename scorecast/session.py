@@ -102,14 +102,3 @@ def materialize(df):
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def spread_for_reuse(df):
-    """Give a table that is about to be cached and read many times enough partitions.
-
-    A single large input file may arrive as one partition; every later pass
-    over the cached copy would then run in one task.  Tables that already
-    have at least ``defaultParallelism`` partitions are returned unchanged, so
-    nothing is shuffled at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
