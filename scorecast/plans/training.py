@@ -106,6 +106,15 @@ def proxy_label(spark: SparkSession, data_dir: str, pick: str = "most_engaged")
         "is_high_risk")
 
 
+def proxy_label_least_engaged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proxy label flagging the cluster with the lowest mean rank-sum score.
+
+    Those are the least recent, least frequent, lowest-spending customers,
+    which is what a disengagement risk label is meant to capture.
+    """
+    return proxy_label(spark, data_dir, pick="least_engaged")
+
+
 def attach_label(transactions_df: DataFrame, labels: DataFrame) -> DataFrame:
     """Put each customer's label on every row; unlabelled rows get 0."""
     lab = labels.select("CustomerId", F.col(LABEL).alias("_label"))
