@@ -109,3 +109,13 @@ def test_stream_restart_equals_batch(spark, mid_dir):
     assert streamed.count() == table.num_rows
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert HISTORY_SCHEMA.fieldNames()[0] == "CustomerId"
+
+
+def test_least_engaged_label_flags_lowest_mean(spark, small_dir):
+    rfm = C.rfm_risk_score(C.rfm_metrics(transactions(spark, small_dir)))
+    clustered = L.rfm_clusters(rfm)
+    low = L.proxy_label(clustered, "least_engaged").toPandas()
+    high = L.proxy_label(clustered, "most_engaged").toPandas()
+    means = low.dropna(subset=["cluster"]).groupby("cluster").risk_score.mean()
+    assert list(low[low.is_high_risk == 1].cluster.unique()) == [means.idxmin()]
+    assert list(high[high.is_high_risk == 1].cluster.unique()) == [means.idxmax()]
