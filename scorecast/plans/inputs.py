@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scorecast.sources.transactions import read_transactions, table_path
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions(spark: SparkSession, data_dir: str, with_row_key: bool = False) -> DataFrame:
     """The raw transaction export ``txn_raw`` of a data folder."""
-    return read_transactions(spark, table_path(data_dir, "txn_raw"))
+    return read_transactions(spark, table_path(data_dir, "txn_raw"), with_row_key)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

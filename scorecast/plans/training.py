@@ -13,7 +13,7 @@ import threading
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecast import __version__
@@ -342,14 +342,6 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- loan models
 
 
-def _row_keys(df: DataFrame) -> DataFrame:
-    """A reproducible key per row: transaction id plus the copy number of replays."""
-    w = Window.partitionBy("TransactionId").orderBy(*[F.col(c).asc_nulls_first()
-                                                      for c in df.columns])
-    return df.withColumn("_row_key", F.concat_ws("#", F.col("TransactionId"),
-                                                 F.row_number().over(w).cast("string")))
-
-
 def _train_loans(spark: SparkSession, data_dir: str, split_by: str = "row") -> None:
     """Fit both loan regressors and store models, test predictions and metrics.
 
@@ -359,7 +351,8 @@ def _train_loans(spark: SparkSession, data_dir: str, split_by: str = "row") -> N
     """
     suffix = "" if split_by == "row" else f"-by-{split_by}"
     base = artifacts(spark, data_dir) + suffix
-    rows = _row_keys(loan_training_set(transactions(spark, data_dir)))
+    # Replayed lines are exact copies; the scan's row position tells them apart.
+    rows = loan_training_set(transactions(spark, data_dir, with_row_key=True))
     key = "_row_key" if split_by == "row" else "CustomerId"
     keys = split_customers(rows.select(key).distinct(), key=key)
     data = rows.join(keys, key, "inner").persist(StorageLevel.MEMORY_AND_DISK)
