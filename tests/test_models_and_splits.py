@@ -119,3 +119,45 @@ def test_least_engaged_label_flags_lowest_mean(spark, small_dir):
     means = low.dropna(subset=["cluster"]).groupby("cluster").risk_score.mean()
     assert list(low[low.is_high_risk == 1].cluster.unique()) == [means.idxmin()]
     assert list(high[high.is_high_risk == 1].cluster.unique()) == [means.idxmax()]
+
+
+def test_model_scoring_stream_equals_batch(spark, small_dir):
+    import pyarrow.parquet as pq
+    from pyspark.ml import PipelineModel
+
+    from scorecast.functions.responses import RESPONSE_COLUMNS
+    from scorecast.ml import models as M
+    from scorecast.operators.features import feature_job
+    from scorecast.operators.requests import match_history, validate_requests
+    from scorecast.plans.scoring import model_scorer
+    from scorecast.streaming.scoring import start_scoring
+
+    raw = transactions(spark, small_dir)
+    processed = feature_job(raw).withColumn("y", (F.col("FraudResult") == 1).cast("int"))
+    woe = fit_woe_preprocessor(processed, "y")
+    risk = PipelineModel([*woe.stages, M.fit_logistic(woe.transform(processed), 1.0, label="y")])
+    loans = processed.where(F.col("Amount").isNotNull())
+    std = fit_standard_preprocessor(loans, add_missing=False)
+    amount = PipelineModel([*std.stages, M.fit_regressor(std.transform(loans), "Amount",
+                                                        n_estimators=5)])
+    history = C.customer_aggregates(raw)
+    scorer = model_scorer(risk, amount, amount)
+
+    work = tempfile.mkdtemp(prefix="model-stream-")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(small_dir, "score_requests.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(src, "part-000.parquet"))
+    pq.write_table(table.slice(half), os.path.join(src, "part-001.parquet"))
+    columns = [*RESPONSE_COLUMNS, "received_at"]
+    q = start_scoring(spark, src, history, os.path.join(work, "sink"), os.path.join(work, "ckpt"),
+                      scorer, columns, max_files_per_trigger=1)
+    q.awaitTermination()
+    streamed = spark.read.parquet(os.path.join(work, "sink")).select(*columns)
+    batch = scorer(match_history(validate_requests(spark.read.parquet(src)), history)).select(*columns)
+    assert streamed.count() == table.num_rows
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    rows = batch.collect()
+    assert all(0 <= r.risk_probability <= 1 and r.fallback is False for r in rows if r.is_valid)
+    assert all(r.risk_probability is None and r.credit_score is None for r in rows if not r.is_valid)
