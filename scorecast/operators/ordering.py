@@ -1,17 +1,19 @@
 """Global running totals and average ranks without a single-partition window.
 
-A window ordered over a whole table runs in one task.  Instead, the table of
-distinct sort values is cut into range buckets whose bounds come from an
-approximate quantile sketch; running totals are taken inside each bucket in
-parallel, and the (small) table of bucket totals supplies each bucket's
-offset.  The result is exact: the sketch only decides how work is spread.
+A window ordered over a whole table runs in one task.  Instead, work runs
+over the table of distinct sort values.  A statistics pass sizes each group:
+a group of at most ``SINGLE_TASK_ROWS`` distinct values is ranked by one
+window task; a larger group is cut into range buckets whose bounds come from
+a quantile sketch, running totals are taken inside each bucket in parallel,
+and the small table of bucket totals supplies each bucket's offset.  The
+result is exact either way: the sketch only decides how work is spread.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -132,7 +134,3 @@ def average_rank(
         (F.col("_n_before") + (F.col("_n") + F.lit(1)) / F.lit(2.0)).cast("double").alias(rank_col))
     return df.join(ranks, [*by, value], "left")
 
-
-def order_key(*cols: Column) -> Column:
-    """A struct usable as a total order over several columns."""
-    return F.struct(*cols)
