@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     leaders = filled.join(groups.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
     pairs = stored(candidate_pairs(leaders), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
+    # The candidates grow with the documents, so texts are dealt by id at every size.
+    sets = stored(docs.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
         _sets(shingle_words), "doc_id long, shingles binary"), "sets").dropDuplicates(["doc_id"])
     links = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select(
         "a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long")
