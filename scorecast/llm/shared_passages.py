@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecast.llm.arrow import batch
-from scorecast.llm.storage import stored
 from scorecast.llm.texts import TextBlock, blocks
 
 #: The hash is sixteen bits wide and shifts by one bit a byte: it forgets after sixteen bytes.
@@ -82,8 +81,8 @@ def shared_passages(docs: DataFrame, least_words: int = 24) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         "doc_id is not null")
-    rows = stored(docs.mapInArrow(_chunk_rows, "doc_id long, word long, words int, digest long"),
-                  "chunks")
+    # Cutting chunks twice is cheaper than keeping them: they are larger than the texts.
+    rows = docs.mapInArrow(_chunk_rows, "doc_id long, word long, words int, digest long")
     repeated = rows.groupBy("digest").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where(
         "first_doc <> last_doc").select("digest", "first_doc")
