@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,18 +26,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_PARTITION = 250_000
-
 LOGISTIC_GRID = [{"C": c} for c in (0.01, 0.1, 1.0, 10.0)]
 BOOSTED_GRID = [{"n_estimators": n, "learning_rate": r} for n in (100, 200) for r in (0.05, 0.1)]
 
 
-def compact(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Fewer partitions for small training sets: per-iteration task overhead dominates."""
-    target = max(1, math.ceil(n_rows / rows_per_partition))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
-
-
 def with_balanced_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
     """Add ``weight_col`` = N / (2 n_label) for each row's label."""
     counts = df.groupBy(F.col(label).alias("_lab")).agg(F.count(F.lit(1)).alias("_n"))
@@ -125,13 +116,18 @@ def risk_candidates(logistic_grid: Sequence[dict] = LOGISTIC_GRID,
 
 def cross_validate(data: DataFrame, candidates: Sequence[Candidate],
                    fit_preprocessor: Callable[[DataFrame], PipelineModel],
-                   label: str = "label", fold_col: str = "fold", folds: int = 5,
+                   label: str = "label", fold_col: str = "fold",
                    parallelism: int = 4, prepare: Callable[[DataFrame], DataFrame] | None = None
                    ) -> list[tuple[Candidate, float]]:
-    """Mean validation ROC AUC of every candidate over the folds."""
+    """Mean validation ROC AUC of every candidate over the folds.
+
+    A validation fold of one class has no AUC, so nothing is fitted for it.
+    Candidates without any scored fold have None.
+    """
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
-    prepared = []
+    found = data.groupBy(fold_col).agg(F.count_distinct(label).alias("classes")).collect()
+    scored = sorted(r[fold_col] for r in found if r["classes"] == 2)
 
     def prep(k: int):
         train = data.where(F.col(fold_col) != k)
@@ -142,31 +138,26 @@ def cross_validate(data: DataFrame, candidates: Sequence[Candidate],
             tr = prepare(tr)
         tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         n = tr.count()
-        tr = compact(tr, n)
         va = pre.transform(valid).persist(StorageLevel.MEMORY_AND_DISK)
-        classes = {r[0] for r in va.select(F.col(label).cast("int")).distinct().collect()}
-        return tr, va, n, len(classes) == 2
+        return tr, va, n
 
-    with ThreadPoolExecutor(max(1, min(parallelism, folds))) as pool:
-        prepared = list(pool.map(prep, range(folds)))
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        prepared = dict(zip(scored, pool.map(prep, scored)))
 
     def run(task):
         k, ci = task
-        tr, va, n, two_class = prepared[k]
+        tr, va, n = prepared[k]
         model = candidates[ci].fit(tr, n)
-        # AUC is undefined on a validation fold holding one class.
-        return k, ci, (evaluator.evaluate(model.transform(binary_label(va, label)))
-                       if two_class else None)
+        return ci, evaluator.evaluate(model.transform(binary_label(va, label)))
 
-    tasks = [(k, ci) for ci in range(len(candidates)) for k in range(folds)]
+    tasks = [(k, ci) for ci in range(len(candidates)) for k in scored]
     scores: dict[int, list[float]] = {ci: [] for ci in range(len(candidates))}
     try:
         with ThreadPoolExecutor(max(1, parallelism)) as pool:
-            for k, ci, auc in pool.map(run, tasks):
-                if auc is not None:
-                    scores[ci].append(auc)
+            for ci, auc in pool.map(run, tasks):
+                scores[ci].append(auc)
     finally:
-        for tr, va, _, _ in prepared:
+        for tr, va, _ in prepared.values():
             tr.unpersist()
             va.unpersist()
     return [(c, sum(scores[i]) / len(scores[i]) if scores[i] else None)

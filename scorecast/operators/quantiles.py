@@ -10,6 +10,7 @@ statistics are picked by a join against the handful of wanted ranks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +51,12 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         wanted_rows = []
         for c, total in totals.items():
             for i, p in enumerate(probs):
-                pos = (total - 1) * float(p)
-                lo = int(pos // 1)
+                # Exact: in floating point, 90 * 0.7 falls short of 63.
+                pos = (total - 1) * Fraction(str(p))
+                lo = int(pos)
                 hi = min(lo + 1 if pos > lo else lo, total - 1)
                 for side, k in (("lo", lo), ("hi", hi)):
-                    wanted_rows.append((c, i, float(p), pos - lo, side, k))
+                    wanted_rows.append((c, i, float(p), float(pos - lo), side, k))
         if not wanted_rows:
             return spark.createDataFrame([], schema)
         wanted = spark.createDataFrame(

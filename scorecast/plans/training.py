@@ -1,15 +1,16 @@
 """Proxy labelling, preprocessing and model training jobs.
 
 Expensive outputs (the processed table, fitted models, tuning results) are
-stored under the shared work folder, keyed by the input folder and the
-library version, so that scoring and reporting queries reuse them instead of
-training again.  A missing or unreadable artifact is rebuilt.
+stored under the shared work folder, keyed by the transaction files and the
+library's code, so that scoring and reporting queries reuse them instead of
+training again.  New, removed or changed files lead to new outputs.
 """
 
 from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -30,7 +31,9 @@ from scorecast.operators.split import train_test_split as split_customers
 from scorecast.plans.inputs import transactions
 from scorecast.schemas import LABEL, NUMERIC_FEATURES, TRANSACTION_COLUMNS
 from scorecast.session import fingerprint, materialize, work_dir
-from scorecast.sources.tables import load_model, read_table, save_model, write_table
+from scorecast.sources.tables import (input_state, is_stored, job_dir, load_model, read_table,
+                                      save_model, write_table)
+from scorecast.sources.transactions import table_path
 
 _LOCKS: dict[str, threading.Lock] = {}
 
@@ -52,9 +55,10 @@ CODE_DIGEST = _code_digest()
 
 
 def artifacts(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the stored outputs derived from one input folder and this code."""
+    """Folder of the stored outputs derived from the present transactions and this code."""
     source = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
-    return work_dir(spark, "artifacts", fingerprint(source, __version__, CODE_DIGEST))
+    files = input_state(spark, table_path(data_dir, "txn_raw"))
+    return work_dir(spark, "artifacts", fingerprint(source, files, __version__, CODE_DIGEST))
 
 
 def _lock(key: str) -> threading.Lock:
@@ -64,11 +68,9 @@ def _lock(key: str) -> threading.Lock:
 def _stored(spark: SparkSession, path: str, build) -> DataFrame:
     """Read a stored table, building and writing it first when it is missing."""
     with _lock(path):
-        try:
-            return read_table(spark, path)
-        except Exception:
+        if not is_stored(spark, path):
             write_table(build(), path)
-            return read_table(spark, path)
+        return read_table(spark, path)
 
 
 # ---------------------------------------------------------------- labelling
@@ -145,10 +147,9 @@ def processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored processed table, produced by the preprocessing job when missing."""
     base = artifacts(spark, data_dir)
     with _lock(base + "/processed"):
-        try:
+        if is_stored(spark, f"{base}/processed"):
             return read_table(spark, f"{base}/processed")
-        except Exception:
-            return run_preprocess(spark, data_dir, base)
+        return run_preprocess(spark, data_dir, base)
 
 
 def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +213,6 @@ def _fit_single(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
             tr = M.with_balanced_weights(tr, LABEL)
         tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
         n = tr.count()
-        tr = M.compact(tr, n)
         model = (M.fit_logistic(tr, 1.0, label=LABEL, n_rows=n) if which == "logistic"
                  else M.fit_boosted(tr, 100, 0.1, label=LABEL))
         scored = M.probability_of_one(PipelineModel([*pre.stages, model]).transform(data))
@@ -260,7 +260,6 @@ def _train_risk(spark: SparkSession, data_dir: str, logistic_grid=M.LOGISTIC_GRI
         tr = M.with_balanced_weights(pre.transform(train), LABEL).persist(
             StorageLevel.MEMORY_AND_DISK)
         n = tr.count()
-        tr = M.compact(tr, n)
         metric_rows = []
         for name, (cand, cv_auc) in sorted(best.items()):
             model = cand.fit(tr, n)
@@ -287,10 +286,7 @@ def ensure_risk_training(spark: SparkSession, data_dir: str) -> str:
     """Train the risk models once per input folder; returns the artifact folder."""
     base = artifacts(spark, data_dir)
     with _lock(base + "/risk"):
-        try:
-            read_table(spark, f"{base}/risk_metrics").take(1)
-            load_risk_model(spark, base)
-        except Exception:
+        if not is_stored(spark, f"{base}/risk_metrics"):
             _train_risk(spark, data_dir)
     return base
 
@@ -319,18 +315,15 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the trained risk pipeline, reload it, and score every customer with both."""
-    from scorecast.sources.tables import run_dir
-    base = ensure_risk_training(spark, data_dir)
-    _, in_memory = load_risk_model(spark, base)
-    target = run_dir(spark, "model-roundtrip")
-    for name in ("boosted", "logistic"):
-        try:
-            save_model(spark, load_model(spark, f"{base}/risk_{name}"), f"{target}/risk_{name}")
-        except Exception:
-            continue
-    _, reloaded = load_risk_model(spark, target)
+    """Fit a risk pipeline, save and reload it, and score every customer with both copies."""
     customers = customer_rows(spark, data_dir)
+    train = split_customers(customers).where(~F.col("is_test"))
+    pre = fit_woe_preprocessor(train, LABEL)
+    model = M.fit_logistic(pre.transform(train), 1.0, label=LABEL)
+    in_memory = PipelineModel([*pre.stages, model])
+    target = f"{job_dir(spark, 'model-roundtrip', data_dir)}/risk"
+    save_model(spark, in_memory, target)
+    reloaded = load_model(spark, target)
     before = M.probability_of_one(in_memory.transform(customers)).select(
         "CustomerId", F.col("p").alias("p_before"))
     after = M.probability_of_one(reloaded.transform(customers)).select(
@@ -364,14 +357,16 @@ def _train_loans(spark: SparkSession, data_dir: str, split_by: str = "row") -> N
         test = feature_job(test_raw.select(*TRANSACTION_COLUMNS, "_row_key", "LoanAmount",
                                            "LoanDuration"))
         pre = fit_standard_preprocessor(train, add_missing=False)
-        tr = pre.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-        n = tr.count()
-        tr = M.compact(tr, n)
+        tr = pre.transform(train).select("features", "LoanAmount", "LoanDuration").persist(
+            StorageLevel.MEMORY_AND_DISK)
+        tr.count()
         predictions = pre.transform(test).select("TransactionId", "_row_key", "LoanAmount",
                                                   "LoanDuration", "features")
         metric_rows = []
-        for name, target in (("loan_amount", "LoanAmount"), ("loan_duration", "LoanDuration")):
-            model = M.fit_regressor(tr, target)
+        targets = {"loan_amount": "LoanAmount", "loan_duration": "LoanDuration"}
+        with ThreadPoolExecutor(len(targets)) as pool:
+            models = list(pool.map(lambda t: M.fit_regressor(tr, t), targets.values()))
+        for name, model in zip(targets, models):
             save_model(spark, PipelineModel([*pre.stages, model]), f"{base}/{name}")
             predictions = model.transform(predictions).withColumnRenamed(
                 "prediction", f"{name}_prediction")
@@ -393,11 +388,7 @@ def ensure_loan_training(spark: SparkSession, data_dir: str, split_by: str = "ro
     """Train the loan regressors once per input folder; returns their folder."""
     base = artifacts(spark, data_dir) + ("" if split_by == "row" else f"-by-{split_by}")
     with _lock(base + "/loans"):
-        try:
-            read_table(spark, f"{base}/loan_metrics").take(1)
-            load_model(spark, f"{base}/loan_amount")
-            load_model(spark, f"{base}/loan_duration")
-        except Exception:
+        if not is_stored(spark, f"{base}/loan_metrics"):
             _train_loans(spark, data_dir, split_by)
     return base
 
@@ -419,10 +410,3 @@ def loan_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = ensure_loan_training(spark, data_dir)
     return read_table(spark, f"{base}/loan_predictions").select(
         "TransactionId", "LoanDuration", F.col("loan_duration_prediction").alias("prediction"))
-
-
-def iv_of_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The IV table written by the preprocessing job."""
-    processed_table(spark, data_dir)
-    return read_table(spark, f"{artifacts(spark, data_dir)}/iv")
-

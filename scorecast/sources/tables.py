@@ -9,6 +9,7 @@ job ever removes data it did not create in the same run.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorecast.schemas import HISTORY_SCHEMA
-from scorecast.session import work_dir
+from scorecast.session import fingerprint, work_dir
 
 POINTER_SCHEMA = "version string"
 
@@ -56,15 +57,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(location)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether something was stored at ``path``; any other read error is raised."""
+    try:
+        latest_version(spark, path)
+        return True
+    except FileNotFoundError:
+        return False
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table; one that was never written gives an empty table of ``schema``."""
-    try:
+    if is_stored(spark, path):
         return read_table(spark, path, schema)
-    except (FileNotFoundError, AnalysisException) as err:
-        if isinstance(err, FileNotFoundError) or "PATH_NOT_FOUND" in str(err) \
-                or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.createDataFrame([], schema)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +96,15 @@ def load_model(spark: SparkSession, path: str):
     return PipelineModel.load(f"{path}/v/{latest_version(spark, path)}")
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared work area for one run of a job."""
-    return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps its output for an input folder; a rerun replaces it."""
+    source = os.path.abspath(data_dir) if "://" not in data_dir else data_dir.rstrip("/")
+    return work_dir(spark, "jobs", f"{name}-{fingerprint(source)}")
+
+
+def input_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of a table's files."""
+    files = spark.read.format("binaryFile").load(path).select(
+        F.xxhash64("path", "length", "modificationTime").alias("h"))
+    row = files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(20,0)"))).first()
+    return fingerprint(*row)

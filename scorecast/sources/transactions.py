@@ -20,13 +20,13 @@ def read_transactions(spark: SparkSession, path: str, with_row_key: bool = False
 
     Column pruning and filters still reach the Parquet scan; declaring the
     schema only stops the reader from trusting whatever the files say.
-    ``with_row_key`` adds ``_row_key``, the file name and row position of each
+    ``with_row_key`` adds ``_row_key``, the file path and row position of each
     row: a stable identity for rows that are otherwise exact copies, taken
     from the scan itself without a shuffle.
     """
     df = spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
     if with_row_key:
-        key = F.concat_ws("#", F.col("_metadata.file_name"),
+        key = F.concat_ws("#", F.col("_metadata.file_path"),
                           F.col("_metadata.row_index").cast("string"))
         df = df.select("*", key.alias("_row_key"))
     return clean_numbers(df)

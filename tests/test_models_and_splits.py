@@ -16,9 +16,9 @@ from scorecast.operators import customers as C
 from scorecast.operators.split import stratified_folds, train_test_split
 from scorecast.plans.inputs import transactions
 
-# A made-up transaction for the test.
-ONE_ROW = [("t1", "CustomerId_1", 100.0, 100.0, "2018-11-15 02:18:49+00:00", "UGX", "256",
-            "airtime", "2", "ChannelId_3", "ProviderId_6", "ProductId_10")]
+# Transactions made up for the test.
+ONE_ROW = [("row-a", "shop-7", 640.5, 642.0, "2023-03-08T17:40:05Z", "KES", "254",
+            "bill_payment", "4", "ChannelId_1", "ProviderId_2", "ProductId_31")]
 ONE_ROW_SCHEMA = ("TransactionId string, CustomerId string, Amount double, Value double, "
                   "TransactionStartTime string, CurrencyCode string, CountryCode string, "
                   "ProductCategory string, PricingStrategy string, ChannelId string, "
@@ -29,8 +29,8 @@ def test_one_row_standard_preprocessor(spark, scratch):
     from scorecast.operators.features import feature_job
     raw = spark.createDataFrame(ONE_ROW, ONE_ROW_SCHEMA)
     feats = feature_job(raw).first()
-    assert (feats.txn_hour, feats.txn_day, feats.txn_month, feats.txn_year) == (2, 15, 11, 2018)
-    assert (feats.total_txn_amount, feats.count_txn, feats.std_txn_amount) == (100.0, 1, 0.0)
+    assert (feats.txn_hour, feats.txn_day, feats.txn_month, feats.txn_year) == (17, 8, 3, 2023)
+    assert (feats.total_txn_amount, feats.count_txn, feats.std_txn_amount) == (640.5, 1, 0.0)
     model = fit_standard_preprocessor(raw)
     out = model.transform(raw).select(vector_to_array("features").alias("f")).first().f
     assert out == [0.0, 0.0, 1, 1, 1, 1, 1, 1, 1]
