@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("txn_raw", "txn_csv_lines", "score_requests")
+TABLES = ("txn_raw", "txn_csv_lines", "score_requests", "documents", "labels")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
