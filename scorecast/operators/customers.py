@@ -1,9 +1,9 @@
 """Per-customer aggregates: amount statistics, RFM, loan targets, last values.
 
-All of these are hash aggregates keyed by the customer id, so partial
-aggregation on the map side absorbs heavy accounts (one account may hold a
-third of all rows) before anything is shuffled.  Rows with a null customer id
-form no group.
+All are aggregates keyed by the customer id, so partial aggregation on the map
+side absorbs heavy accounts (one account may hold a third of all rows) before
+anything is shuffled.  The last values of ``customer_last_row`` need a sort for
+that; the others are hash aggregates.  Rows with a null customer id form no group.
 """
 
 from __future__ import annotations

@@ -347,6 +347,7 @@ def _train_loans(spark: SparkSession, data_dir: str, split_by: str = "row") -> N
     rows = loan_training_set(transactions(spark, data_dir, with_row_key=True))
     key = "_row_key" if split_by == "row" else "CustomerId"
     keys = split_customers(rows.select(key).distinct(), key=key)
+    test_keys = keys.where("is_test").count()
     data = rows.join(keys, key, "inner").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_raw = data.where(~F.col("is_test")).drop("is_test")
@@ -377,6 +378,8 @@ def _train_loans(spark: SparkSession, data_dir: str, split_by: str = "row") -> N
             m = regression_metrics(stored, target, f"{name}_prediction").collect()[0]
             metric_rows += [(name, "mse", m["mse"]), (name, "r2", m["r2"]),
                             (name, "n_test", float(m["n"]))]
+            if split_by == "customer":
+                metric_rows.append((name, "n_test_customers", float(test_keys)))
         tr.unpersist()
         write_table(spark.createDataFrame(metric_rows, "model string, name string, value double"),
                     f"{base}/loan_metrics")
@@ -398,6 +401,11 @@ def train_loan_job(spark: SparkSession, data_dir: str, split_by: str = "row") ->
     return read_table(spark, f"{ensure_loan_training(spark, data_dir, split_by)}/loan_metrics")
 
 
+def train_loan_job_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the loan regressors on customers that training never saw."""
+    return train_loan_job(spark, data_dir, split_by="customer")
+
+
 def loan_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan amount predictions for the test transactions."""
     base = ensure_loan_training(spark, data_dir)
