@@ -41,13 +41,18 @@ def _categorical_stages(df: DataFrame, categorical: Sequence[str]):
     return encoder.transform(df), [mode, indexer, encoder], vec_cols
 
 
+def _inputs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns that a fit reads, of those that exist."""
+    return df.select(*[c for c in dict.fromkeys(columns) if c in df.columns])
+
+
 def fit_standard_preprocessor(df: DataFrame, numeric: Sequence[str] = tuple(NUMERIC_FEATURES),
                               categorical: Sequence[str] = tuple(CATEGORICAL_FEATURES),
                               output: str = "features", add_missing: bool = True) -> PipelineModel:
     """Fit the standard preprocessing; a numeric column all-null at fit is dropped."""
     numeric, categorical = list(numeric), list(categorical)
     stages = []
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _inputs(df, numeric + categorical).persist(StorageLevel.MEMORY_AND_DISK)
     data = cached
     try:
         if add_missing:
@@ -83,7 +88,8 @@ def fit_woe_preprocessor(df: DataFrame, label: str,
     numeric = [c for c in numeric if c not in woe_cols]
     categorical = list(categorical)
     stages = []
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _inputs(df, [label, *woe_cols, *numeric, *categorical]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     data = cached
     try:
         if add_missing:

@@ -70,7 +70,7 @@ def woe_bins(df: DataFrame, features: Sequence[str], label: str,
                                            for f in features])
     long = binned.select("_y", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("bin")) for f in features])).alias("_b")
-    ).select("_y", "_b.*").where(F.col("bin").isNotNull())
+    ).select("_y", "_b.*")
     counts = long.groupBy("feature", "bin").agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.when(F.col("_y") == 1, 1)).alias("bad"),
@@ -78,11 +78,15 @@ def woe_bins(df: DataFrame, features: Sequence[str], label: str,
     n_bins = [(f, i) for f in features for i in range(1, max(len(edges[f]) - 1, 1) + 1)
               if edges[f]]
     grid = spark.createDataFrame(n_bins, "feature string, bin int")
-    full = grid.join(counts, ["feature", "bin"], "left").select(
+    # Each row is in one bin of every feature, the null bin included: sums over a
+    # feature's bins are the class totals.
+    totals = counts.groupBy("feature").agg(F.sum("bad").alias("all_bad"),
+                                           F.sum("good").alias("all_good"))
+    full = grid.join(F.broadcast(totals), "feature", "left").join(
+        counts, ["feature", "bin"], "left").select(
         "feature", "bin", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                            for c in ("total", "bad", "good")])
-    bad_all, good_all = class_totals(df, label)
-    out = _woe_terms(full, bad_all, good_all, min_share)
+                            for c in ("total", "bad", "good", "all_bad", "all_good")])
+    out = _woe_terms(full, F.col("all_bad"), F.col("all_good"), min_share)
     return out.select("feature", "bin", "total", "bad", "good", "bad_pct", "good_pct", "woe", "iv")
 
 
