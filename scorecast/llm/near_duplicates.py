@@ -13,6 +13,10 @@ copies edited to different degrees, those are the ones nearest to the common
 original, which link with everything that links at all.  Every candidate is
 confirmed on the full shingle sets, and the confirmed links are joined into
 components by alternating stars.
+
+A member may link with others of its bucket but with none of the hubs.  So
+buckets that hold several components are dealt anew into finer ones, with
+other hubs, until that adds no link.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ from scorecast.llm.texts import HASH_BITS, HASH_MASK, blocks, key_text, mix
 BIN_BITS = 7
 BAND_ROWS = 6
 BANDS = 21
+#: Bins in a finer bucket's key, and finer buckets of each document.
+FINE_ROWS = 18
+FINE_BANDS = 64
 _EMPTY = np.uint64(2**64 - 1)
 _DRAWS = np.random.default_rng(11).integers(0, 1 << BIN_BITS, (1 << BIN_BITS, 64))
 
@@ -54,12 +61,17 @@ def sketch_bins(keys: np.ndarray, texts: int) -> np.ndarray:
     return out
 
 
-def band_keys(bins: np.ndarray) -> np.ndarray:
-    """One bucket key per band of each sketch."""
-    out = np.zeros((len(bins), BANDS), np.uint64)
-    for r in range(BAND_ROWS):
-        out = mix(out * np.uint64(3) + bins[:, r:BANDS * BAND_ROWS:BAND_ROWS] + np.uint64(r))
-    return mix(out + np.arange(BANDS, dtype=np.uint64))
+def band_keys(bins: np.ndarray, seed: int | None = None) -> np.ndarray:
+    """One bucket key per band of each sketch; with a ``seed``, of finer random bands."""
+    if seed is None:
+        bands = np.arange(BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
+    else:
+        draws = np.random.default_rng(seed).random((FINE_BANDS, 1 << BIN_BITS))
+        bands = draws.argsort(axis=1)[:, :FINE_ROWS]
+    out = np.zeros((len(bins), len(bands)), np.uint64)
+    for r, column in enumerate(bands.T):
+        out = mix(out * np.uint64(3) + bins[:, column] + np.uint64(r))
+    return mix(out + np.arange(len(bands), dtype=np.uint64))
 
 
 def _sketches(size: int):
@@ -89,6 +101,17 @@ def _sets(size: int):
     return run
 
 
+def _fine_bands(seed: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for block in blocks(b.column(1)):
+                text = np.repeat(np.arange(block.n, dtype=np.uint64), np.diff(block.bounds) // 8)
+                keys = block.data.view(np.uint64) | text << np.uint64(HASH_BITS)
+                yield batch(doc_id=b.column(0).slice(block.rows.start, block.n),
+                            bands=long_lists(band_keys(sketch_bins(keys, block.n), seed)))
+    return run
+
+
 def _confirm(percent: int):
     def linked(x: bytes, y: bytes) -> bool:
         a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -106,16 +129,20 @@ def _confirm(percent: int):
     return run
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """(bucket, doc_id, size) of all buckets with several members."""
+    rows = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return stored(rows.join(sizes, "bucket"), "buckets")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of each bucket's hubs with its members.
 
     The hubs are the most connected member, the most connected one of either
     half of the members, and the least connected; small buckets are so covered
     in full.
     """
-    rows = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(rows.join(sizes, "bucket"), "buckets")
     weight = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     # The hash orders members of equal weight.
     weight = weight.select("doc_id", (F.col("weight") * F.lit(1 << 20) + F.pmod(
@@ -156,6 +183,43 @@ def components(links: DataFrame) -> DataFrame:
         seen = now
 
 
+def _component(found: DataFrame, key: str, name: str) -> DataFrame:
+    """The components under other names, to be joined with ``key``."""
+    return found.select(F.col("doc_id").alias(key), F.col("component_id").alias(name))
+
+
+def divided(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """doc_id of the members of buckets that hold several components."""
+    rows = shared.join(_component(found, "doc_id", "of"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("of", "doc_id").alias("of"))
+    several = rows.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high")).where(
+        "low < high").select("bucket")
+    return rows.join(several, "bucket", "left_semi").select("doc_id").distinct()
+
+
+def join_divided(found: DataFrame, shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components with the links that the hubs of their buckets didn't show."""
+    rest = stored(sets.join(divided(shared, found), "doc_id", "left_semi"), "divided")
+    seed = 0
+    while True:
+        seed += 1
+        fine = rest.mapInArrow(_fine_bands(seed), "doc_id long, bands array<long>")
+        pairs = candidate_pairs(shared_buckets(fine)).join(
+            _component(found, "a", "of_a"), "a", "left").join(
+            _component(found, "b", "of_b"), "b", "left").where(
+            F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+        links = stored(confirmed(pairs, rest, percent), "links")
+        if links.isEmpty():
+            return found
+        found = components(links.union(found.select("doc_id", "component_id")))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are alike."""
+    return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select(
+        "a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent``.
 
@@ -175,14 +239,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = stored(filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("leader")),
                     "groups")
     leaders = filled.join(groups.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-    pairs = stored(candidate_pairs(leaders), "pairs")
+    shared = shared_buckets(leaders)
+    pairs = stored(candidate_pairs(shared), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The candidates grow with the documents, so texts are dealt by id at every size.
     sets = stored(docs.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
         _sets(shingle_words), "doc_id long, shingles binary"), "sets").dropDuplicates(["doc_id"])
-    links = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select(
-        "a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long")
-    found = components(links).toDF("leader", "least")
+    found = components(confirmed(pairs, sets, percent))
+    found = join_divided(found, shared, sets, percent).toDF("leader", "least")
     groups = groups.join(found, "leader", "left").select(
         "set_hash", "n_shingles", F.coalesce("least", "leader").alias("component"))
     component = F.coalesce("component", "doc_id")

@@ -67,18 +67,24 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
-    own = {r[0]: shingles(r[1]) for r in rows if r[0] is not None}
+def smallest_reachable(own: dict[int, set]):
+    """The smallest id that a document reaches over links, from all pairs."""
     parent = {i: i for i in own}
 
     def root(i):
         return i if parent[i] == i else root(parent[i])
     for a in own:
         for b in own:
-            if a < b and own[a] and own[b]:
+            if a < b and own[a] and own[b] and root(a) != root(b):
                 if 100 * len(own[a] & own[b]) >= 85 * len(own[a] | own[b]):
                     x, y = sorted((root(a), root(b)))
                     parent[y] = x
+    return root
+
+
+def test_near_duplicates_equal_all_pairs(docs, rows):
+    own = {r[0]: shingles(r[1]) for r in rows if r[0] is not None}
+    root = smallest_reachable(own)
     got = near_duplicates(docs, percent=85).collect()
     assert len(got) == len(rows)
     for r in got:
@@ -89,6 +95,22 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
             assert r.kept == (r.component_id == r.doc_id)
 
 
+def test_copies_of_copies_stay_together(spark):
+    """Each text edits an earlier one, so most link with few of their large group."""
+    rng = random.Random(21)
+    texts = [prose(rng, 200)]
+    for _ in range(700):
+        words = list(rng.choice(texts))
+        for _ in range(rng.randint(1, 4)):
+            words[rng.randrange(200)] = prose(rng, 1)[0]
+        texts.append(words)
+    own = {i: shingles(" ".join(t)) for i, t in enumerate(texts)}
+    root = smallest_reachable(own)
+    got = near_duplicates(spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), percent=85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: root(i) for i in own}
+
+
 def test_exact_duplicates_equal_a_dictionary(docs, rows):
     groups = defaultdict(list)
     for r in rows:
