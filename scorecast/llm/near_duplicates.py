@@ -129,15 +129,16 @@ def _confirm(percent: int):
     return run
 
 
-def shared_buckets(sketches: DataFrame) -> DataFrame:
-    """(bucket, doc_id, size) of all buckets with several members."""
-    rows = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+def shared_buckets(rows: DataFrame, of: str = "doc_id") -> DataFrame:
+    """The rows (bucket, doc_id) whose bucket has several values of ``of``, and its size."""
+    sizes = rows.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.min(of).alias("low"), F.max(of).alias("high")).where(
+        "low < high").select("bucket", "size")
     return stored(rows.join(sizes, "bucket"), "buckets")
 
 
-def candidate_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of each bucket's hubs with its members.
+def candidate_pairs(shared: DataFrame, of: str = "doc_id") -> DataFrame:
+    """Pairs (a, b), a < b, of each bucket's hubs with its members that differ in ``of``.
 
     The hubs are the most connected member, the most connected one of either
     half of the members, and the least connected; small buckets are so covered
@@ -147,17 +148,17 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     # The hash orders members of equal weight.
     weight = weight.select("doc_id", (F.col("weight") * F.lit(1 << 20) + F.pmod(
         F.xxhash64("doc_id"), F.lit(1 << 20))).alias("rank"))
-    ranked = shared.select("bucket", "doc_id").join(weight, "doc_id")
+    members = shared.select("bucket", "doc_id", F.col(of).alias("of"))
     half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
-    hubs = ranked.groupBy("bucket").agg(
-        F.max_by("doc_id", "rank").alias("top"), F.min_by("doc_id", "rank").alias("last"),
-        F.max_by("doc_id", F.when(half == 0, F.col("rank"))).alias("even"),
-        F.max_by("doc_id", F.when(half == 1, F.col("rank"))).alias("odd"))
-    hubs = hubs.select("bucket", F.explode(F.array_distinct(
-        F.array("top", "last", "even", "odd"))).alias("hub")).where("hub is not null")
-    pairs = shared.select("bucket", "doc_id").join(hubs, "bucket").where("doc_id <> hub")
-    return pairs.select(F.least("doc_id", "hub").alias("a"),
-                        F.greatest("doc_id", "hub").alias("b")).distinct()
+    member = F.struct(F.col("doc_id").alias("hub"), F.col("of").alias("hub_of"))
+    hubs = members.join(weight, "doc_id").groupBy("bucket").agg(
+        F.max_by(member, "rank").alias("top"), F.min_by(member, "rank").alias("last"),
+        F.max_by(member, F.when(half == 0, F.col("rank"))).alias("even"),
+        F.max_by(member, F.when(half == 1, F.col("rank"))).alias("odd"))
+    hubs = hubs.select("bucket", F.inline(F.array_compact(F.array_distinct(
+        F.array("top", "last", "even", "odd")))))
+    return members.join(hubs, "bucket").where("of <> hub_of").select(
+        F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -183,31 +184,20 @@ def components(links: DataFrame) -> DataFrame:
         seen = now
 
 
-def _component(found: DataFrame, key: str, name: str) -> DataFrame:
-    """The components under other names, to be joined with ``key``."""
-    return found.select(F.col("doc_id").alias(key), F.col("component_id").alias(name))
-
-
-def divided(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """doc_id of the members of buckets that hold several components."""
-    rows = shared.join(_component(found, "doc_id", "of"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("of", "doc_id").alias("of"))
-    several = rows.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high")).where(
-        "low < high").select("bucket")
-    return rows.join(several, "bucket", "left_semi").select("doc_id").distinct()
-
-
 def join_divided(found: DataFrame, shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components with the links that the hubs of their buckets didn't show."""
-    rest = stored(sets.join(divided(shared, found), "doc_id", "left_semi"), "divided")
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(found, "doc_id", "left").select(
+            "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+
+    divided = shared_buckets(placed(shared), "component").select("doc_id").distinct()
+    rest = stored(sets.join(divided, "doc_id", "left_semi"), "divided")
     seed = 0
     while True:
         seed += 1
         fine = rest.mapInArrow(_fine_bands(seed), "doc_id long, bands array<long>")
-        pairs = candidate_pairs(shared_buckets(fine)).join(
-            _component(found, "a", "of_a"), "a", "left").join(
-            _component(found, "b", "of_b"), "b", "left").where(
-            F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+        rows = placed(fine.select("doc_id", F.explode("bands").alias("bucket")))
+        pairs = candidate_pairs(shared_buckets(rows, "component"), "component")
         links = stored(confirmed(pairs, rest, percent), "links")
         if links.isEmpty():
             return found
@@ -239,7 +229,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = stored(filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("leader")),
                     "groups")
     leaders = filled.join(groups.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-    shared = shared_buckets(leaders)
+    shared = shared_buckets(leaders.select("doc_id", F.explode("bands").alias("bucket")))
     pairs = stored(candidate_pairs(shared), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The candidates grow with the documents, so texts are dealt by id at every size.
