@@ -137,8 +137,8 @@ def shared_buckets(rows: DataFrame, of: str = "doc_id") -> DataFrame:
     return stored(rows.join(sizes, "bucket"), "buckets")
 
 
-def candidate_pairs(shared: DataFrame, of: str = "doc_id") -> DataFrame:
-    """Pairs (a, b), a < b, of each bucket's hubs with its members that differ in ``of``.
+def bucket_hubs(shared: DataFrame, of: str = "doc_id") -> DataFrame:
+    """Rows (bucket, hub, hub_of): up to four members of each bucket, and their ``of``.
 
     The hubs are the most connected member, the most connected one of either
     half of the members, and the least connected; small buckets are so covered
@@ -155,8 +155,13 @@ def candidate_pairs(shared: DataFrame, of: str = "doc_id") -> DataFrame:
         F.max_by(member, "rank").alias("top"), F.min_by(member, "rank").alias("last"),
         F.max_by(member, F.when(half == 0, F.col("rank"))).alias("even"),
         F.max_by(member, F.when(half == 1, F.col("rank"))).alias("odd"))
-    hubs = hubs.select("bucket", F.inline(F.array_compact(F.array_distinct(
+    return hubs.select("bucket", F.inline(F.array_compact(F.array_distinct(
         F.array("top", "last", "even", "odd")))))
+
+
+def candidate_pairs(shared: DataFrame, hubs: DataFrame, of: str = "doc_id") -> DataFrame:
+    """Pairs (a, b), a < b, of each bucket's hubs with its members that differ in ``of``."""
+    members = shared.select("bucket", "doc_id", F.col(of).alias("of"))
     return members.join(hubs, "bucket").where("of <> hub_of").select(
         F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
@@ -184,20 +189,27 @@ def components(links: DataFrame) -> DataFrame:
         seen = now
 
 
-def join_divided(found: DataFrame, shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components with the links that the hubs of their buckets didn't show."""
+def join_divided(found: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components with the links that the hubs of their buckets didn't show.
+
+    ``others`` has the members (bucket, doc_id) that aren't hubs.  Hubs are
+    compared with their whole bucket, so a missing link is one between others of
+    different components.
+    """
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.join(found, "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+        return rows.join(found, "doc_id", "left").withColumn(
+            "component", F.coalesce("component_id", "doc_id")).drop("component_id")
 
-    divided = shared_buckets(placed(shared), "component").select("doc_id").distinct()
+    divided = shared_buckets(placed(others), "component").select("doc_id").distinct()
     rest = stored(sets.join(divided, "doc_id", "left_semi"), "divided")
     seed = 0
     while True:
         seed += 1
         fine = rest.mapInArrow(_fine_bands(seed), "doc_id long, bands array<long>")
-        rows = placed(fine.select("doc_id", F.explode("bands").alias("bucket")))
-        pairs = candidate_pairs(shared_buckets(rows, "component"), "component")
+        rows = stored(placed(fine).select(
+            "doc_id", "component", F.explode("bands").alias("bucket")), "finer")
+        shared = shared_buckets(rows, "component")
+        pairs = candidate_pairs(shared, bucket_hubs(shared, "component"), "component")
         links = stored(confirmed(pairs, rest, percent), "links")
         if links.isEmpty():
             return found
@@ -230,13 +242,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     "groups")
     leaders = filled.join(groups.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
     shared = shared_buckets(leaders.select("doc_id", F.explode("bands").alias("bucket")))
-    pairs = stored(candidate_pairs(shared), "pairs")
+    hubs = stored(bucket_hubs(shared), "hubs")
+    pairs = stored(candidate_pairs(shared, hubs), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The candidates grow with the documents, so texts are dealt by id at every size.
     sets = stored(docs.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
         _sets(shingle_words), "doc_id long, shingles binary"), "sets").dropDuplicates(["doc_id"])
     found = components(confirmed(pairs, sets, percent))
-    found = join_divided(found, shared, sets, percent).toDF("leader", "least")
+    others = stored(shared.select("bucket", "doc_id").join(
+        hubs.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti"),
+        "others")
+    found = join_divided(found, others, sets, percent).toDF("leader", "least")
     groups = groups.join(found, "leader", "left").select(
         "set_hash", "n_shingles", F.coalesce("least", "leader").alias("component"))
     component = F.coalesce("component", "doc_id")
