@@ -121,12 +121,3 @@ def fit_woe_preprocessor(df: DataFrame, label: str,
     finally:
         cached.unpersist()
     return PipelineModel(stages)
-
-
-def information_values(model: PipelineModel) -> dict[str, float]:
-    """IV per feature from a fitted WoE preprocessor."""
-    from scorecast.ml.stages import WoEEncoderModel
-    for stage in model.stages:
-        if isinstance(stage, WoEEncoderModel):
-            return stage.information_values
-    raise ValueError("the pipeline has no weight-of-evidence stage")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorecast.operators.quantiles import exact_quantiles, quantile_table
-from scorecast.operators.woe import MIN_SHARE, quantile_edges, woe_bins, woe_lookup, woe_value
+from scorecast.operators.woe import (MIN_SHARE, category_woe_value, quantile_edges, woe_bins,
+                                      woe_categorical, woe_lookup, woe_value)
 
 
 class _HasState(Params):
@@ -180,7 +181,7 @@ class ModeImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsW
 
 class WoEEncoderModel(Model, HasInputCols, HasOutputCols, _HasState, DefaultParamsReadable,
                       DefaultParamsWritable):
-    """Replaces each value by the WoE of its bin (0 for null or out of range)."""
+    """Replaces each value by the WoE of its bin or category (0 for null and unseen ones)."""
 
     @keyword_only
     def __init__(self, inputCols=None, outputCols=None, state=None):
@@ -194,13 +195,18 @@ class WoEEncoderModel(Model, HasInputCols, HasOutputCols, _HasState, DefaultPara
     def _transform(self, df: DataFrame) -> DataFrame:
         st = self._state()
         return df.withColumns({
-            out: woe_value(F.col(c), st[c]["edges"], st[c]["woe"])
+            out: (category_woe_value(F.col(c), st[c]["categories"]) if "categories" in st[c]
+                  else woe_value(F.col(c), st[c]["edges"], st[c]["woe"]))
             for c, out in zip(self.getInputCols(), self.getOutputCols())})
 
 
 class WoEEncoder(Estimator, HasInputCols, HasOutputCols, HasLabelCol, DefaultParamsReadable,
                  DefaultParamsWritable):
-    """Fits equal-frequency bins and weight of evidence per column against a label."""
+    """Fits weight of evidence per column against a label.
+
+    Numbers are cut into equal-frequency bins; each value of a text column is a
+    category, and the model holds all of them, so give it columns with few values.
+    """
 
     minShare = Param(Params._dummy(), "minShare", "floor of the class shares",
                      typeConverter=TypeConverters.toFloat)
@@ -214,14 +220,21 @@ class WoEEncoder(Estimator, HasInputCols, HasOutputCols, HasLabelCol, DefaultPar
     def _fit(self, df: DataFrame) -> WoEEncoderModel:
         cols = self.getInputCols()
         outs = self.getOutputCols() if self.isSet(self.outputCols) else cols
-        edges = quantile_edges(df, cols)
-        bins = woe_bins(df, cols, self.getLabelCol(), edges, self.getOrDefault(self.minShare))
-        rows = bins.collect()
-        woes = woe_lookup(rows, cols)
-        iv = {c: 0.0 for c in cols}
-        for r in rows:
-            iv[r["feature"]] += float(r["iv"])
-        state = {c: {"edges": edges[c], "woe": woes[c], "iv": iv[c]} for c in cols}
+        label, share = self.getLabelCol(), self.getOrDefault(self.minShare)
+        text = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
+        numeric = [c for c in cols if c not in text]
+        state = {}
+        if numeric:
+            edges = quantile_edges(df, numeric)
+            rows = woe_bins(df, numeric, label, edges, share).collect()
+            woes = woe_lookup(rows, numeric)
+            for c in numeric:
+                iv = sum((float(r["iv"]) for r in rows if r["feature"] == c), 0.0)
+                state[c] = {"edges": edges[c], "woe": woes[c], "iv": iv}
+        for c in text:
+            rows = woe_categorical(df, c, label, share).collect()
+            state[c] = {"categories": {r["value"]: float(r["woe"]) for r in rows},
+                        "iv": sum((float(r["iv"]) for r in rows), 0.0)}
         return WoEEncoderModel(inputCols=cols, outputCols=outs, state=json.dumps(state))
 
 
@@ -231,18 +244,3 @@ def select_by_iv(information_values: dict[str, float] | None, order: list[str],
     if not information_values:
         raise ValueError("feature selection by information value needs a fitted IV table")
     return [c for c in order if c in information_values and information_values[c] >= threshold]
-
-
-class VectorToArray(Transformer, HasInputCols, HasOutputCols, DefaultParamsReadable,
-                    DefaultParamsWritable):
-    """Turns vector columns into ``array<double>`` columns."""
-
-    @keyword_only
-    def __init__(self, inputCols=None, outputCols=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        from pyspark.ml.functions import vector_to_array
-        return df.withColumns({o: vector_to_array(F.col(i)).cast(T.ArrayType(T.DoubleType()))
-                               for i, o in zip(self.getInputCols(), self.getOutputCols())})

@@ -7,8 +7,6 @@ bucketed running counts of ``ordering`` rather than a single-task window.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +50,3 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     total = df.select(F.count(F.lit(1))).scalar()
     return counts.select("label", F.col("n").cast("long"),
                          (total.cast("double") / (F.lit(2.0) * F.col("n"))).alias("weight"))
-
-
-def test_size(n: int, test_fraction: float = 0.2) -> int:
-    return math.ceil(n * test_fraction - 1e-9)

@@ -134,3 +134,12 @@ def woe_value(x, edges: Sequence[float], woes: Sequence[float]):
     for i, e in enumerate(edges[1:-1], start=1):
         expr = expr.when(x <= F.lit(float(e)), F.lit(float(woes[i - 1])))
     return expr.otherwise(F.lit(float(woes[n_bins - 1])))
+
+
+def category_woe_value(x, woes: dict[str, float]):
+    """The WoE of a text value; 0 for null and for values that the fit hasn't seen."""
+    x = F.col(x) if isinstance(x, str) else x
+    if not woes:
+        return F.lit(0.0)
+    table = F.create_map(*[F.lit(part) for pair in woes.items() for part in pair])
+    return F.coalesce(F.try_element_at(table, x), F.lit(0.0))

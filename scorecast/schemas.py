@@ -45,8 +45,6 @@ CATEGORICAL_FEATURES = [
     "CurrencyCode", "CountryCode", "ProductCategory", "PricingStrategy",
     "ChannelId", "ProviderId", "ProductId",
 ]
-# The nine-column weight-of-evidence list (the numeric list without the year).
-WOE_FEATURES = NUMERIC_FEATURES[:-1]
 
 LABEL = "is_high_risk"
 
