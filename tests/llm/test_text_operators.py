@@ -187,6 +187,37 @@ def test_shared_passages_find_a_planted_one(spark):
         assert " ".join(shared) in " ".join(passage)
 
 
+def test_each_shared_passage_keeps_one_copy(spark):
+    """Early documents have every common word, but none of the passages."""
+    rng = random.Random(12)
+    common = prose(rng, 40)
+    texts = [rng.choices(common, k=400) for _ in range(60)]
+    planted = [rng.choices(common, k=50) for _ in range(12)]
+    for n, passage in enumerate(planted):
+        for i in rng.sample(range(20, 60), 2 + n % 3):
+            at = rng.randrange(len(texts[i]))
+            texts[i][at:at] = passage
+    windows = defaultdict(set)
+    for i, t in enumerate(texts):
+        for j in range(len(t) - 23):
+            windows[tuple(t[j:j + 24])].add(i)
+    found = shared_passages(spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    left = [list(t) for t in texts]
+    for r in found:
+        words = texts[r.doc_id][r.first_word:r.first_word + r.n_words]
+        assert any(f" {' '.join(words)} " in f" {' '.join(t)} "
+                   for i, t in enumerate(texts) if i != r.doc_id)
+        if not r.kept:
+            left[r.doc_id][r.first_word:r.first_word + r.n_words] = [None] * r.n_words
+    copies = Counter(w for t in left for w in {tuple(t[j:j + 24]) for j in range(len(t) - 23)})
+    shared = [w for w, ids in windows.items() if len(ids) > 1]
+    assert len(shared) > 200 and all(copies[w] for w in shared)
+    middles = [tuple(p[13:37]) for p in planted]
+    assert [copies[w] for w in middles if len(windows[w]) > 1] == [
+        1 for w in middles if len(windows[w]) > 1]
+
+
 def test_encoding_equals_the_tokenizer_library(docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
