@@ -27,3 +27,9 @@ TEMPLATES = {
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0."],
 }
+
+#: Titles that stand alone on a line at the head of licence files.
+TITLES = {
+    "MIT": "MIT License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+}

@@ -1,8 +1,9 @@
 """Licences of documents, from their own notices or from the folder they lie in.
 
-Lines are compared with licence notices by the cosine of sparse TF-IDF vectors.
-Words are weighted by how rare they are among all documents.  A document without a
-notice takes the licence of the nearest folder above it that has a licence file.
+Runs of words as long as a licence notice are compared with it by the cosine of
+sparse TF-IDF vectors, wherever lines break and whatever stands beside them.  Words
+are weighted by how rare they are among all documents.  A line that is nothing but a
+licence's title is a notice too.  A document without a notice takes the licence of the nearest folder above it that has a licence file.
 All steps are DataFrame expressions.
 """
 
@@ -14,7 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.llm.license_templates import TEMPLATES
+from scorecast.llm.license_templates import TEMPLATES, TITLES
+from scorecast.llm.storage import stored
 
 LEAST_COSINE = 0.75
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-.].*)?$"
@@ -25,19 +27,14 @@ def _words(text: str) -> list[str]:
     return [w for w in re.split(_BETWEEN, text.lower()) if w]
 
 
-def word_weights(docs: DataFrame, words: list[str]) -> dict[str, float]:
-    """Inverse document frequency of each template word over all documents."""
-    listed = F.array(*[F.lit(w) for w in words])
-    present = docs.select(F.explode(F.array_intersect(
-        F.split(F.lower("text"), _BETWEEN), listed)).alias("word"))
-    # The counts are as many as the template words, whatever the input.
-    seen = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}
-    total = docs.count()
-    return {w: 1 + math.log((1 + total) / (1 + seen.get(w, 0))) for w in words}
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word and seen: the number of documents that have it."""
+    return docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN))).alias(
+        "word")).groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
 
 
 def telling_words(vectors: list[dict[str, float]], least: float) -> set[str]:
-    """Words of which every line that reaches ``least`` has one.
+    """Words of which every run of words that reaches ``least`` has one.
 
     Without a template's heaviest words, the rest of its unit vector is a bound on
     the cosine.  Words are added until that bound is below ``least``.
@@ -58,31 +55,46 @@ def _literal_map(values: dict[str, float]) -> Column:
     return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
 
 
+def titles(docs: DataFrame, named: dict[str, str] = TITLES) -> DataFrame:
+    """doc_id, license and cosine 1 for each licence whose title has a line of its own."""
+    gap = r"[^a-z0-9\n]"
+    found = F.array_compact(F.array(*[
+        F.when(F.col("low").rlike(rf"(?m)^{gap}*(the{gap}+)?{f'{gap}+'.join(_words(t))}{gap}*$"),
+               F.lit(name)) for name, t in named.items()]))
+    return docs.select("doc_id", F.lower("text").alias("low")).where(
+        F.col("low").contains("license")).select(
+        "doc_id", F.explode(found).alias("license"), F.lit(1.0).alias("cosine"))
+
+
 def notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
             least: float = LEAST_COSINE) -> DataFrame:
     """doc_id, license and cosine of the best notice in each text that has one."""
     named = [(name, _words(t)) for name, texts in templates.items() for t in texts]
     vocabulary = sorted({w for _, words in named for w in words})
-    weight = word_weights(docs, vocabulary)
+    counts, total = stored(word_counts(docs), "words"), docs.count()
+    # The counts are as many as the template words, whatever the input.
+    seen = {r["word"]: r["seen"] for r in counts.where(F.col("word").isin(vocabulary)).collect()}
+    weight = {w: 1 + math.log((1 + total) / (1 + seen.get(w, 0))) for w in vocabulary}
     vectors = []
     for _, words in named:
         raw = {w: words.count(w) * weight[w] for w in words}
         norm = math.sqrt(sum(x * x for x in raw.values()))
         vectors.append({w: x / norm for w, x in raw.items()})
-    telling = F.array(*[F.lit(w) for w in sorted(telling_words(vectors, least))])
-    rare = 1 + math.log(1 + docs.count())
+    telling = [sorted(telling_words([v], least)) for v in vectors]
+    idf = _literal_map(weight)
 
-    def has_telling(text: Column) -> Column:
-        return F.arrays_overlap(F.split(F.lower(text), _BETWEEN), telling)
+    def runs_near(template: int) -> Column:
+        """All runs of the template's length that have one of its telling words."""
+        size = len(named[template][1])
+        places = F.filter(F.transform("words", lambda w, i: F.when(
+            w.isin(telling[template]), i)), lambda i: i.isNotNull())
+        starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
+            F.greatest(i - (size - 1), F.lit(0)), i))))
+        return F.transform(starts, lambda i: F.struct(
+            F.lit(template).alias("template"), F.slice("words", i + 1, size).alias("run")))
 
-    lines = docs.where(has_telling(F.col("text"))).select(
-        "doc_id", F.explode(F.split("text", r"\n")).alias("line")).where(has_telling(F.col("line")))
-    words = F.filter(F.split(F.lower("line"), _BETWEEN), lambda w: w != "")
-    # Words that no template has weigh as much as a word that one document has.
-    idf = _literal_map(weight)
     def weighed(run: Column) -> Column:
-        return run["squares"] + F.pow(
-            F.coalesce(idf[run["word"]], F.lit(rare)) * run["times"], 2)
+        return run["squares"] + F.pow(F.coalesce(idf[run["word"]], F.lit(0.0)) * run["times"], 2)
 
     def add(run: Column, word: Column) -> Column:
         same = run["word"] == word
@@ -92,19 +104,40 @@ def notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     # Sorted words come in runs, so the squares of the counts need one pass.
     start = F.struct(F.lit("").alias("word"), F.lit(0.0).alias("times"),
                      F.lit(0.0).alias("squares"))
-    norm = F.sqrt(F.aggregate(F.array_sort("words"), start, add, weighed))
-
-    def cosine(vector: dict[str, float]) -> Column:
-        product = _literal_map({w: x * weight[w] for w, x in vector.items()})
-        return F.aggregate("words", F.lit(0.0),
-                           lambda a, w: a + F.coalesce(product[w], F.lit(0.0))) / F.col("norm")
-
-    scored = lines.select("doc_id", words.alias("words")).withColumn("norm", norm).select("doc_id", F.explode(F.array(*[
-        F.struct(cosine(v).alias("cosine"), F.lit(name).alias("license"))
-        for (name, _), v in zip(named, vectors)])).alias("match"))
-    return scored.where(F.col("match.cosine") >= least).groupBy("doc_id").agg(
-        F.max_by("match.license", "match").alias("license"),
-        F.max("match.cosine").alias("cosine"))
+    squares = F.aggregate(F.array_sort("run"), start, add, weighed)
+
+    def product(template: int) -> Column:
+        values = _literal_map({w: x * weight[w] for w, x in vectors[template].items()})
+        return F.aggregate("run", F.lit(0.0), lambda a, w: a + F.coalesce(values[w], F.lit(0.0)))
+
+    products, license_name = F.lit(0.0), F.lit(None).cast("string")
+    for t, (name, _) in enumerate(named):
+        products = F.when(F.col("template") == t, product(t)).otherwise(products)
+        license_name = F.when(F.col("template") == t, F.lit(name)).otherwise(license_name)
+    every = sorted({w for words in telling for w in words})
+    words = F.filter(F.split(F.lower("text"), _BETWEEN), lambda w: w != "")
+    runs = docs.select("doc_id", words.alias("words")).where(F.arrays_overlap(
+        "words", F.array(*[F.lit(w) for w in every]))).select("doc_id", F.explode(F.flatten(
+            F.array(*[runs_near(t) for t in range(len(named))]))).alias("near")).select(
+        "doc_id", "near.*")
+    # Every word weighs 1 or more, which bounds the cosine before other words are looked up.
+    others = F.filter("run", lambda w: ~w.isin(vocabulary))
+    close = runs.withColumn("product", products).where("product > 0").select(
+        "doc_id", license_name.alias("license"), "product", squares.alias("squares"),
+        F.array_sort(others).alias("others")).where(
+        F.col("product") >= least * F.sqrt(F.col("squares") + F.size("others"))).distinct()
+    close = stored(close, "runs")
+    key = ["doc_id", "license", "product", "squares", "others"]
+    rare = close.select(F.explode("others").alias("word")).distinct().join(counts, "word").select(
+        "word", (1 + F.log((1 + total) / (1 + F.col("seen")))).alias("weight"))
+    scored = close.select(*key, F.explode_outer("others").alias("word")).groupBy(
+        *key, "word").agg(F.count(F.lit(1)).alias("times")).join(rare, "word", "left").groupBy(
+        *key).agg(F.sum(F.pow(F.coalesce("weight", F.lit(0.0)) * F.col("times"), 2)).alias("more"))
+    cosine = F.col("product") / F.sqrt(F.col("squares") + F.col("more"))
+    return scored.select("doc_id", "license", cosine.alias("cosine")).where(
+        F.col("cosine") >= least).union(titles(docs)).groupBy("doc_id").agg(
+        F.max_by("license", F.struct("cosine", "license")).alias("license"),
+        F.max("cosine").alias("cosine"))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
@@ -119,7 +152,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("path").cast("string"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    own = notices(docs, templates, least)
+    own = stored(notices(docs, templates, least), "notices")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     files = docs.select("doc_id", folder.alias("folder")).where(
         F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE))

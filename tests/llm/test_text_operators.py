@@ -329,6 +329,23 @@ def test_licenses_of_folders_and_notices(spark):
                    7: (None, None)}
 
 
+def test_notices_with_other_words_and_line_breaks(spark):
+    """The holders and texts are made up."""
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions\nare met:")
+    texts = {bsd: "BSD-3-Clause", "MIT License\n\nCopyright (c) 2024 Ann Example": "MIT",
+             "Copyright 2024 Ann Example. Licensed under the Apache License, Version 2.0.":
+                 "Apache-2.0",
+             "Copyright (c) 2024 Ann Example. Released under the MIT License.": "MIT",
+             "we compared the mit license with other ones": None}
+    rng = random.Random(3)
+    rows = [(i, "a", t) for i, t in enumerate([*texts, *(" ".join(prose(rng, 50))
+                                                        for _ in range(200))])]
+    got = licenses.notices(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    assert {r.doc_id: r.license for r in got.collect()} == {
+        i: name for i, name in enumerate(texts.values()) if name}
+
+
 def test_empty_tables(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     labels = empty.select("doc_id", F.lit(1).alias("quality"))
