@@ -6,6 +6,8 @@ the next one reads it, so a lost machine costs no finished stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,23 @@ from scorecast.llm.queries import table, tokenizer_path
 from scorecast.llm.storage import stored
 
 
-def _without_dropped(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents but for those whose verdict isn't ``kept``."""
-    dropped = verdicts.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str,
+                 last: bool) -> DataFrame:
+    """One row of each group: the one with the largest id if ``last``, else the smallest.
+
+    Ids may repeat, so rows are grouped and dropped by a key of their own.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    found = find(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), F.col(group).alias("group"))
+    members = stored(found.join(keyed.select("row_key", "doc_id"), "row_key"), "members")
+    # Rows without id stay only where no other row of the group has one.
+    order = F.struct(F.col("doc_id").isNotNull() if last else F.col("doc_id").isNull(),
+                     "doc_id", "row_key")
+    staying = (F.max_by if last else F.min_by)("row_key", order).alias("staying")
+    groups = members.groupBy("group").agg(staying, F.count(F.lit(1)).alias("size")).where("size > 1")
+    dropped = members.join(groups, "group").where("row_key <> staying").select("row_key")
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,12 +46,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def unique_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without_dropped(docs, exact_duplicates(docs))
+    return _one_of_each(docs, exact_duplicates, "keep_id", last=True)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without_dropped(docs, near_duplicates(docs))
+    return _one_of_each(docs, near_duplicates, "component_id", last=False)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

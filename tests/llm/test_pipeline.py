@@ -16,10 +16,19 @@ def test_stages_keep_columns_and_clean_documents(spark, small_dir):
         docs = stage(spark, docs, small_dir).cache()
         assert docs.columns == columns
         assert clean <= {r.doc_id for r in docs.select("doc_id").collect()}
-    texts = [r.text.lower() for r in docs.where("doc_id is not null and doc_id <> 3").collect()]
+    texts = [r.text.lower() for r in docs.where("doc_id is not null").collect()]
     assert len(texts) == len(set(texts))
 
 
+def test_rows_that_share_an_id_are_told_apart(spark, small_dir):
+    one, two = (" ".join(f"{w}{i}" for i in range(40)) for w in ("one", "two"))
+    docs = spark.createDataFrame([(1, one), (1, two), (2, two), (3, "x"), (3, "x")],
+                                 "doc_id long, text string")
+    for stage in (corpus_pipeline.unique_texts, corpus_pipeline.distinct_texts):
+        assert sorted(map(tuple, stage(spark, docs, small_dir).collect())) in (
+            [(1, one), (1, two), (3, "x")], [(1, one), (2, two), (3, "x")])
+
+
 def test_run_packs_each_kept_document(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir).cache()
     whole = pieces.groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("m"))
