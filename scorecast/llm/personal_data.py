@@ -32,6 +32,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
+_TELLING = re.compile(r"[0-9@]")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -232,13 +233,16 @@ def block_spans(block: TextBlock, field: ChainField) -> list[list[Span]]:
             for _, start, end, _ in found:
                 taken[start:end] = True
             for kind, first, last in more[i]:
-                start, end = int(chars[first]), int(chars[last])
-                while start < end and text[start] in "\"'<([{,;:.":
-                    start += 1
-                while end > start and text[end - 1] in "\"'>)]},;:.!?":
-                    end -= 1
-                if start < end and not taken[start:end].any():
-                    found.append((kind, start, end, False))
+                begin, free = int(chars[first]), ~taken[int(chars[first]):int(chars[last])]
+                # Neighbours of one kind are one span, of which patterns may have found a part.
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]])))
+                for start, end in (edges.reshape(-1, 2) + begin).tolist():
+                    while start < end and text[start] in "\"'<([{,;:. \t\n\v\f\r":
+                        start += 1
+                    while end > start and text[end - 1] in "\"'>)]},;:.!? \t\n\v\f\r":
+                        end -= 1
+                    if _TELLING.search(text, start, end):
+                        found.append((kind, start, end, False))
         out[i] = sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
     return out
 
@@ -285,8 +289,8 @@ def find_personal_data(docs: DataFrame, examples: str = EXAMPLES) -> DataFrame:
     """doc_id and spans: kind, start, end and whether a pattern found it.
 
     Places count code points of the whole text, ends are exclusive.  Null and
-    empty texts have no spans.  A span of the trained field that overlaps one of a
-    pattern is left out.
+    empty texts have no spans.  What a pattern found is cut out of the trained field's
+    spans; their other parts stay if they have a digit or an @.
     """
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _find(train(examples)), f"doc_id long, spans {SPAN_TYPE}")

@@ -292,6 +292,17 @@ def test_field_finds_what_patterns_miss(spark):
     assert hidden[1] == 'the token = "<SECRET>" was lost in 1999 by anyone' and hidden[2] is None
 
 
+def test_lists_of_numbers_and_addresses_are_found_whole():
+    """The numbers and addresses are made up."""
+    field = personal_data.train()
+    for text in ("call +44 20 5550 0143\n030 555 0188\n+44 20 5550 0144 today",
+                 "write ann@mail.example\nbob@localhost\n+44 20 5550 0143\n030 555 0188 today"):
+        spans = personal_data.block_spans(next(blocks(pa.array([text]))), field)[0]
+        hidden = personal_data.masked(text, spans)
+        assert not re.search("[0-9@]", hidden), hidden
+        assert all(a[2] <= b[1] for a, b in zip(spans, spans[1:]))
+
+
 def test_viterbi_equals_all_labelings():
     import itertools
 
