@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorecast.llm.bpe import encode_texts
 from scorecast.llm.exact_duplicates import exact_duplicates
+from scorecast.llm.fingerprints import similar_fingerprints
 from scorecast.llm.language import identify_language
 from scorecast.llm.near_duplicates import near_duplicates
 from scorecast.llm.packing import pack_documents
@@ -16,6 +18,9 @@ from scorecast.llm.personal_data import find_personal_data
 from scorecast.llm.quality_model import quality_scores
 from scorecast.llm.quality_rules import quality_rules
 from scorecast.llm.shared_passages import shared_passages
+from scorecast.llm.source_divergence import source_divergence
+from scorecast.llm.storage import stored
+from scorecast.llm.vector_codes import compress_vectors
 
 #: States exact_duplicate_documents in DuckDB, over ``documents``.
 EXACT_DUPLICATES_SQL = """
@@ -28,6 +33,48 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM rows WINDOW same AS (PARTITION BY text_sha256)
 """
 
+#: States source_vocabularies in DuckDB, over ``documents``.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           coalesce(text, '') AS text
+    FROM documents),
+words AS (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+kept AS (
+    SELECT lang, term, count(*) AS n FROM words GROUP BY ALL HAVING count(DISTINCT row_no) >= 30),
+langs AS (
+    SELECT lang, coalesce(sum(n), 0) AS total, count(n) AS terms
+    FROM (SELECT DISTINCT lang FROM docs) LEFT JOIN kept USING (lang) GROUP BY lang),
+counts AS (
+    SELECT lang, source, term, count(*) AS n
+    FROM words SEMI JOIN kept USING (lang, term) GROUP BY ALL),
+sources AS (
+    SELECT lang, source, coalesce(sum(n), 0) AS total
+    FROM (SELECT DISTINCT lang, source FROM docs) LEFT JOIN counts USING (lang, source) GROUP BY ALL),
+shares AS (
+    SELECT lang, s.source, term, coalesce(c.n, 0) AS n,
+           1 + (1000000000::HUGEINT * (coalesce(c.n, 0) + 5)) // (s.total + 5 * l.terms)::HUGEINT AS p,
+           1 + (1000000000::HUGEINT * (k.n + 5)) // (l.total + 5 * l.terms)::HUGEINT AS q
+    FROM sources s JOIN langs l USING (lang) JOIN kept k USING (lang)
+    LEFT JOIN counts c USING (lang, source, term)),
+found AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(d.value, 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN (
+        SELECT x.lang, x.source, y.source AS other, sum(abs(x.p - y.p)) AS value
+        FROM shares x JOIN shares y USING (lang, term) GROUP BY ALL) d
+    ON d.lang = a.lang AND d.source = a.source AND d.other = b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value, (row_number() OVER (
+    PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 50
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -99,3 +146,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of every document, learned from the labelled ones."""
     return quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary of each source departs from that of others in its language."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose SimHash fingerprints differ in up to two bits."""
+    found = similar_fingerprints(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes and errors of all embeddings, with the summed error of each label."""
+    found, codebooks = compress_vectors(table(spark, data_dir, "embeddings"))
+    codes = stored(found, "codes")
+    # Written first, so that the rows of a very common label can be split over tasks.
+    labels = stored(codes.groupBy(F.col("label").alias("same")).agg(
+        F.sum("error").alias("label_error")), "labels")
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return codes.join(labels, codes.label.eqNullSafe(labels.same)).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
