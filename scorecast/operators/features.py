@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from scorecast.functions.timestamps import calendar_parts, event_time, local_time
 from scorecast.operators.customers import customer_aggregates, loan_targets
 from scorecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from scorecast.session import materialize
 
 
 def parse_times(df: DataFrame, time_col: str = "TransactionStartTime") -> DataFrame:
@@ -34,11 +35,11 @@ def attach_aggregates(df: DataFrame, aggregates: DataFrame,
     """Put the per-customer aggregates on every row (left join, many to one).
 
     Columns of the same name already on ``df`` are replaced.  A null id
-    finds no match and gets null aggregates.  The aggregate side has one row
-    per customer, so a heavy customer only repeats a single row; the join is
-    left to the optimizer and AQE, which broadcast it only when its measured
-    size is small.
+    finds no match and gets null aggregates.  The aggregates are written first:
+    Spark then broadcasts them only when they are small, and otherwise splits
+    the rows of a heavy customer over several tasks.
     """
+    aggregates = materialize(aggregates)
     agg_cols = [c for c in aggregates.columns if c != customer_col]
     base = df.drop(*[c for c in agg_cols if c in df.columns])
     return base.join(aggregates, customer_col, "left").select(*base.columns, *agg_cols)
@@ -76,7 +77,10 @@ def positive_amounts(df: DataFrame, amount_col: str = "Amount") -> DataFrame:
 
 
 def loan_training_set(df: DataFrame, customer_col: str = "CustomerId") -> DataFrame:
-    """Every row of customers that have both loan targets, with the targets appended."""
-    targets = loan_targets(df, customer_col).where(
-        F.col("LoanAmount").isNotNull() & F.col("LoanDuration").isNotNull())
+    """Every row of customers that have both loan targets, with the targets appended.
+
+    Targets are written before the join, as in :func:`attach_aggregates`.
+    """
+    targets = materialize(loan_targets(df, customer_col).where(
+        F.col("LoanAmount").isNotNull() & F.col("LoanDuration").isNotNull()))
     return df.join(targets, customer_col, "inner").select(*df.columns, "LoanAmount", "LoanDuration")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from scorecast.functions.scorecard import heuristic_scores as heuristic_columns
 from scorecast.operators import customers as C
 from scorecast.operators import features as X
+from scorecast.operators import moments as M
 from scorecast.plans.inputs import transactions
-from scorecast.schemas import TRANSACTION_COLUMNS
+from scorecast.schemas import AGGREGATE_COLUMNS, TRANSACTION_COLUMNS
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,16 @@ def attach_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.attach_aggregates(df, C.customer_aggregates(df))
 
 
+def point_in_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with its customer's amount aggregates as known just before it.
+
+    Training on these shows a model what scoring sees: no later transaction, nor the row itself.
+    """
+    rows = M.point_in_time_history(transactions(spark, data_dir).select(
+        "TransactionId", "CustomerId", "Amount", "TransactionStartTime"))
+    return rows.select("TransactionId", "CustomerId", *AGGREGATE_COLUMNS)
+
+
 def ensure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export with every missing model input added as a null column."""
     return X.ensure_columns(transactions(spark, data_dir))

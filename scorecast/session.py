@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -83,22 +83,16 @@ def fingerprint(*values: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, if it is local."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path or path.startswith("hdfs:"):
-        return None
-    return os.path.abspath(path)
-
-
 def materialize(df):
     """Write a derived table to the shared checkpoint folder and read it from there.
 
-    Used for small derived tables (one row per customer) that later steps
-    read several times: they are computed once, and lineage is cut so that a
-    lost executor does not send the job back to the raw scan.
+    Used for derived tables that later steps read several times or join to many rows.  They
+    are computed once, and a lost executor does not send the job back to the raw scan.  Joins
+    know the size of the files, and can split a heavy key over tasks, which they can't
+    while the other side is still an aggregate by that key.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/derived-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
