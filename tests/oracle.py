@@ -39,13 +39,24 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def rows_equal(spark_rows, duck_rows, digits: int = 9, ordered: bool = False):
-    a = [tuple(_norm(v, digits) for v in r) for r in spark_rows]
-    b = [tuple(_norm(v, digits) for v in r) for r in duck_rows]
-    if not ordered:
-        a = sorted(a, key=_key)
-        b = sorted(b, key=_key)
-    return a, b
+def _same(x, y, digits: int) -> bool:
+    """Equal, or numbers that agree to so many digits (rounding alone parts 1.25 and 1.2499...)."""
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(i, j, digits) for i, j in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=10.0**-digits)
+    return x == y
+
+
+def differing(spark_rows, duck_rows, digits: int = 9, ordered: bool = False) -> list[tuple]:
+    """Pairs of rows that differ; unless ``ordered``, rows are paired by their rounded values."""
+    both = []
+    for rows in (spark_rows, duck_rows):
+        exact = [tuple(_norm(v, 17) for v in r) for r in rows]
+        if not ordered:
+            exact.sort(key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
+        both.append(exact)
+    return [(a, b) for a, b in zip(*both) if not _same(a, b, digits)]
 
 
 def assert_matches_sql(df, sql: str, data_dir: str, digits: int = 9, ordered: bool = False):
@@ -56,6 +67,5 @@ def assert_matches_sql(df, sql: str, data_dir: str, digits: int = 9, ordered: bo
     assert list(df.columns) == list(duck_cols), (df.columns, duck_cols)
     spark_rows = [tuple(r) for r in df.collect()]
     assert len(spark_rows) == len(duck_rows), (len(spark_rows), len(duck_rows))
-    a, b = rows_equal(spark_rows, duck_rows, digits, ordered)
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatches = differing(spark_rows, duck_rows, digits, ordered)
     assert not mismatches, mismatches[:5]

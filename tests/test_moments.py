@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import os
 import random
 import statistics
 from datetime import datetime, timedelta
@@ -11,6 +13,12 @@ from pyspark.sql import functions as F
 
 from scorecast.operators import features, moments
 from scorecast.operators.customers import customer_aggregates
+from scorecast.operators.drift import drift_report
+from scorecast.plans import deliveries, exports, scoring
+from scorecast.plans.inputs import transactions
+from scorecast.schemas import TRANSACTION_COLUMNS
+from scorecast.session import materialize
+from scorecast.sources.csv_export import HEADER
 
 ROWS = "TransactionId string, CustomerId string, Amount double, TransactionStartTime string"
 
@@ -82,3 +90,69 @@ def test_heavy_customer_is_split_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def delivered_files(rows: list[tuple], files: int) -> dict[str, list[tuple]]:
+    """The rows as lines of CSV exports."""
+    names = [f"export-{i}.csv" for i in range(files)]
+    out = {n: [(n, 1, HEADER)] for n in names}
+    for i, (key, customer, amount, at) in enumerate(rows):
+        fields = {"TransactionId": key, "CustomerId": customer, "Amount": amount,
+                  "TransactionStartTime": at}
+        line = ",".join("" if fields.get(c) is None else str(fields[c]) for c in TRANSACTION_COLUMNS)
+        out[names[i % files]].append((names[i % files], i + 2, line))
+    return out
+
+
+def test_history_grows_by_each_file_once_in_any_order(spark):
+    rows = made_up_transactions()
+    old, files = rows[:200], delivered_files(rows[200:], 3)
+    everything = customer_aggregates(spark.createDataFrame(rows, ROWS)).collect()
+    want = {r.CustomerId: r[1:] for r in everything}
+    for order in ([[0], [1], [2], [1]], [[2], [0, 1]], [[1, 2], [2, 0]]):
+        state = deliveries.history_state(spark.createDataFrame(old, ROWS))
+        for delivery in order:
+            lines = [line for i in delivery for line in files[f"export-{i}.csv"]]
+            grown = deliveries.grown_state(state, spark.createDataFrame(
+                lines, "file_name string, line_no long, line string"))
+            state = state if grown is None else materialize(grown)
+        assert grown is None or delivery != [1]
+        got = state.where("file_name is null").select(
+            "CustomerId", *moments.amount_aggregates(F.col("moments"))).collect()
+        assert len(got) == len(want)
+        assert all(all(map(same, r[1:], want[r.CustomerId])) for r in got)
+
+
+def test_refreshed_history_replaces_the_one_that_scoring_reads(spark, small_dir, scratch):
+    for name in ("txn_raw", "txn_csv_lines", "score_requests"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+
+    def counted():
+        return scoring.history_lookup(spark, scratch).agg(F.sum("count_txn")).first()[0]
+    before = counted()
+    both = transactions(spark, scratch).select("CustomerId", "Amount").union(
+        exports.csv_scan(spark, scratch).select("CustomerId", "Amount"))
+    want = {r.CustomerId: r[1:] for r in customer_aggregates(both).collect()}
+    for _ in range(2):
+        got = deliveries.customer_history_incremental(spark, scratch).collect()
+        assert len(got) == len(want)
+        assert all(all(map(same, r[1:], want[r.CustomerId])) for r in got)
+    assert counted() == before
+    deliveries.customer_history_incremental(spark, scratch, scoring.history_path(spark, scratch))
+    assert scoring.stored_history(spark, scratch).count() == len(want)
+    assert counted() > before
+
+
+def test_drift_of_shares_worked_out_by_hand(spark):
+    old = spark.createDataFrame([(1.0, "a"), (2.0, "a"), (3.0, "b"), (None, None)], "x double, c string")
+    new = spark.createDataFrame([(1.0, "a"), (9.0, "new"), (None, "new"), (-1.0, None)], "x double, c string")
+    got = {r.feature: r for r in drift_report(old, new, ["x"], ["c"]).collect()}
+    # x: 1.0 keeps its quarter, 2.0 and 3.0 lose theirs, half is outside the edges, nulls stay.
+    gone, come = (1e-6 - 0.25) * math.log(1e-6 / 0.25), (0.5 - 1e-6) * math.log(0.5 / 1e-6)
+    assert got["x"][1:3] == (4, 4) and same(got["x"].psi, 2 * gone + come)
+    # c: "a" falls from a half to a quarter, "b" goes, "new" comes with a half.
+    assert same(got["c"].psi, 0.25 * math.log(2) + gone + come)
+    assert (got["x"].unseen_share, got["c"].unseen_share) == (0.5, 0.5)
+    nothing = drift_report(old, new.limit(0), ["x"], ["c"]).collect()
+    assert [r[1:] for r in nothing] == [(4, 0, None, None)] * 2
+    assert all(r.psi == 0 for r in drift_report(old, old, ["x"], ["c"]).collect())

@@ -62,6 +62,37 @@ def test_stream_query_goes_on_from_its_checkpoint(spark, small_dir, scratch):
     assert scoring.score_stream_fallback(spark, scratch).count() == n
 
 
+def scored_ids(spark, folder) -> list[int]:
+    return sorted(r.request_id for r in scoring.score_stream_fallback(spark, folder).collect())
+
+
+def test_stream_scores_requests_that_arrive_later(spark, small_dir, scratch):
+    split_folder(small_dir, scratch)
+    single = os.path.join(scratch, "score_requests.parquet")
+    requests = pq.read_table(single)
+    ids = requests["request_id"].to_pylist()
+    pq.write_table(requests.slice(0, 150), single)
+    assert scored_ids(spark, scratch) == sorted(ids[:150])
+    pq.write_table(requests, single)
+    assert scored_ids(spark, scratch) == sorted(ids)
+
+
+def test_stream_over_a_folder_goes_on_with_new_files(spark, small_dir, scratch):
+    split_folder(small_dir, scratch)
+    requests = pq.read_table(os.path.join(scratch, "score_requests.parquet"))
+    ids = requests["request_id"].to_pylist()
+    parts = os.path.join(scratch, "parts")
+    folder = os.path.join(parts, "score_requests.parquet")
+    os.makedirs(folder)
+    os.symlink(os.path.join(scratch, "txn_raw.parquet"), os.path.join(parts, "txn_raw.parquet"))
+    pq.write_table(requests.slice(0, 150), os.path.join(folder, "part-0.parquet"))
+    assert scored_ids(spark, parts) == sorted(ids[:150])
+    sink = set(scoring.score_stream_fallback(spark, parts).inputFiles())
+    pq.write_table(requests.slice(150), os.path.join(folder, "part-1.parquet"))
+    assert scored_ids(spark, parts) == sorted(ids)
+    assert sink < set(scoring.score_stream_fallback(spark, parts).inputFiles())
+
+
 def test_huge_amount_does_not_stop_scoring(spark):
     # A request made up for the test.
     payload = json.dumps({"CustomerId": "c", "Amount": 3_000_000_000, "Value": 1,
