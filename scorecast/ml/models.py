@@ -17,9 +17,10 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
+                                       LogisticRegression)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -94,11 +95,31 @@ def params_text(params: dict) -> str:
                     for k, v in params.items())
 
 
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The model as it was after ``n`` rounds of boosting.
+
+    Rounds only add trees, so this equals a fit with ``n`` rounds and the same seed.
+    """
+    jvm, new_array = model._java_obj, SparkContext._active_spark_context._gateway.new_array
+    java = SparkContext._active_spark_context._jvm
+    trees = new_array(java.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = new_array(java.double, n)
+    for i, (tree, weight) in enumerate(zip(jvm.trees()[:n], jvm.treeWeights())):
+        trees[i], weights[i] = tree, weight
+    cut = GBTClassificationModel(java.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{n}", trees, weights, model.numFeatures, model.numClasses))
+    return cut.setFeaturesCol(model.getFeaturesCol())
+
+
 @dataclass
 class Candidate:
+    """Parameters to try; ``fit`` serves all candidates of a ``group``, ``cut`` makes this one."""
+
     model: str
     params: dict
     fit: Callable[[DataFrame, int], object]
+    group: object = None
+    cut: Callable[[object], object] | None = None
 
 
 def risk_candidates(logistic_grid: Sequence[dict] = LOGISTIC_GRID,
@@ -107,10 +128,15 @@ def risk_candidates(logistic_grid: Sequence[dict] = LOGISTIC_GRID,
     out = [Candidate("logistic", dict(g),
                      lambda df, n, g=g: fit_logistic(df, g["C"], label=label, n_rows=n))
            for g in logistic_grid]
-    out += [Candidate("boosted", dict(g),
-                      lambda df, n, g=g: fit_boosted(df, g["n_estimators"], g["learning_rate"],
-                                                     label=label))
-            for g in boosted_grid]
+    # One fit with the most trees gives the candidates with fewer, too.
+    most = {r: max(g["n_estimators"] for g in boosted_grid if g["learning_rate"] == r)
+            for r in {g["learning_rate"] for g in boosted_grid}}
+    for g in boosted_grid:
+        n_trees, rate = g["n_estimators"], g["learning_rate"]
+        out.append(Candidate(
+            "boosted", dict(g),
+            lambda df, n, rate=rate: fit_boosted(df, most[rate], rate, label=label), ("boosted", rate),
+            None if n_trees == most[rate] else lambda model, k=n_trees: first_trees(model, k)))
     return out
 
 
@@ -144,18 +170,24 @@ def cross_validate(data: DataFrame, candidates: Sequence[Candidate],
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
         prepared = dict(zip(scored, pool.map(prep, scored)))
 
+    groups: dict[object, list[int]] = {}
+    for ci, candidate in enumerate(candidates):
+        groups.setdefault(ci if candidate.group is None else candidate.group, []).append(ci)
+
     def run(task):
-        k, ci = task
+        k, members = task
         tr, va, n = prepared[k]
-        model = candidates[ci].fit(tr, n)
-        return ci, evaluator.evaluate(model.transform(binary_label(va, label)))
+        fitted = candidates[members[0]].fit(tr, n)
+        models = [candidates[ci].cut(fitted) if candidates[ci].cut else fitted for ci in members]
+        return members, [evaluator.evaluate(m.transform(binary_label(va, label))) for m in models]
 
-    tasks = [(k, ci) for ci in range(len(candidates)) for k in scored]
+    tasks = [(k, members) for members in groups.values() for k in scored]
     scores: dict[int, list[float]] = {ci: [] for ci in range(len(candidates))}
     try:
         with ThreadPoolExecutor(max(1, parallelism)) as pool:
-            for ci, auc in pool.map(run, tasks):
-                scores[ci].append(auc)
+            for members, aucs in pool.map(run, tasks):
+                for ci, auc in zip(members, aucs):
+                    scores[ci].append(auc)
     finally:
         for tr, va, _ in prepared.values():
             tr.unpersist()

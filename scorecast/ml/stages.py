@@ -192,6 +192,11 @@ class WoEEncoderModel(Model, HasInputCols, HasOutputCols, _HasState, DefaultPara
     def information_values(self) -> dict[str, float]:
         return {c: v["iv"] for c, v in self._state().items()}
 
+    def bins(self, column: str) -> tuple[list[float], list[float]]:
+        """Edges of a numeric column's bins, and the weight of evidence of each bin."""
+        fitted = self._state()[column]
+        return fitted["edges"], fitted["woe"]
+
     def _transform(self, df: DataFrame) -> DataFrame:
         st = self._state()
         return df.withColumns({

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from scorecast import __version__
 from scorecast.ml import labels as L
 from scorecast.ml import models as M
+from scorecast.ml.points import scorecard_table
 from scorecast.ml.preprocessors import fit_standard_preprocessor, fit_woe_preprocessor
 from scorecast.operators import customers as C
 from scorecast.operators import woe as W
@@ -31,8 +32,8 @@ from scorecast.operators.split import train_test_split as split_customers
 from scorecast.plans.inputs import transactions
 from scorecast.schemas import LABEL, NUMERIC_FEATURES, TRANSACTION_COLUMNS
 from scorecast.session import fingerprint, materialize, work_dir
-from scorecast.sources.tables import (input_state, is_stored, job_dir, load_model, read_table,
-                                      save_model, write_table)
+from scorecast.sources.tables import (input_state, is_stored, load_model, read_table, save_model,
+                                      write_table)
 from scorecast.sources.transactions import table_path
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -198,8 +199,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- risk models
 
 
-def _risk_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def _risk_split(spark: SparkSession, data_dir: str, pick: str = "most_engaged") -> DataFrame:
     customers = customer_rows(spark, data_dir)
+    if pick != "most_engaged":
+        customers = attach_label(customers.drop(LABEL), customer_labels(spark, data_dir, pick))
     return split_customers(customers).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -235,13 +238,12 @@ def boosted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_single(spark, data_dir, "boosted")
 
 
-def _train_risk(spark: SparkSession, data_dir: str, logistic_grid=M.LOGISTIC_GRID,
-                boosted_grid=M.BOOSTED_GRID, parallelism: int = 4) -> None:
-    base = artifacts(spark, data_dir)
-    data = _risk_split(spark, data_dir)
+def _train_risk(spark: SparkSession, data_dir: str, base: str, pick: str = "most_engaged",
+                logistic_grid=M.LOGISTIC_GRID, boosted_grid=M.BOOSTED_GRID,
+                parallelism: int = 4) -> None:
+    data = _risk_split(spark, data_dir, pick)
     try:
         train = data.where(~F.col("is_test"))
-        test = data.where(F.col("is_test"))
         folded = stratified_folds(train, label=LABEL).persist(StorageLevel.MEMORY_AND_DISK)
         candidates = M.risk_candidates(logistic_grid, boosted_grid, label=LABEL)
         results = M.cross_validate(
@@ -265,8 +267,10 @@ def _train_risk(spark: SparkSession, data_dir: str, logistic_grid=M.LOGISTIC_GRI
             model = cand.fit(tr, n)
             pipeline = PipelineModel([*pre.stages, model])
             save_model(spark, pipeline, f"{base}/risk_{name}")
-            scored = M.probability_of_one(pipeline.transform(test)).select(
-                F.col(LABEL).alias("y"), "p")
+            # What the fitted model says, to hold its reloaded copy against.
+            write_table(M.probability_of_one(pipeline.transform(data)).select(
+                "CustomerId", "is_test", F.col(LABEL).alias("y"), "p"), f"{base}/risk_{name}_scores")
+            scored = read_table(spark, f"{base}/risk_{name}_scores").where("is_test").select("y", "p")
             cm = classification_metrics(scored).collect()[0]
             auc = roc_auc(scored).collect()[0]["auc"]
             for k, v in cand.params.items():
@@ -287,10 +291,29 @@ def ensure_risk_training(spark: SparkSession, data_dir: str) -> str:
     base = artifacts(spark, data_dir)
     with _lock(base + "/risk"):
         if not is_stored(spark, f"{base}/risk_metrics"):
-            _train_risk(spark, data_dir)
+            _train_risk(spark, data_dir, base)
     return base
 
 
+def scorecard_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel]:
+    """The tuned logistic model of the least-engaged label, trained once, and its folder.
+
+    The default label flags a few very active accounts, which make no useful scorecard.
+    """
+    base = f"{artifacts(spark, data_dir)}/scorecard"
+    with _lock(base):
+        if not is_stored(spark, f"{base}/risk_metrics"):
+            _train_risk(spark, data_dir, base, "least_engaged", boosted_grid=())
+    return base, load_model(spark, f"{base}/risk_logistic")
+
+
+def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each value range and category adds to a credit score, stored."""
+    base, model = scorecard_model(spark, data_dir)
+    write_table(scorecard_table(spark, model), f"{base}/points")
+    return read_table(spark, f"{base}/points")
+
+
 def load_risk_model(spark: SparkSession, base: str) -> tuple[str, PipelineModel]:
     """The stored risk model: boosted if it loads, else logistic."""
     errors = []
@@ -315,18 +338,16 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a risk pipeline, save and reload it, and score every customer with both copies."""
-    customers = customer_rows(spark, data_dir)
-    train = split_customers(customers).where(~F.col("is_test"))
-    pre = fit_woe_preprocessor(train, LABEL)
-    model = M.fit_logistic(pre.transform(train), 1.0, label=LABEL)
-    in_memory = PipelineModel([*pre.stages, model])
-    target = f"{job_dir(spark, 'model-roundtrip', data_dir)}/risk"
-    save_model(spark, in_memory, target)
-    reloaded = load_model(spark, target)
-    before = M.probability_of_one(in_memory.transform(customers)).select(
+    """Score every customer with the reloaded risk model, beside what it said when fitted.
+
+    Training stores its models and what they say before any reload.  Here they are loaded as
+    scoring does it, the boosted one first.
+    """
+    base = ensure_risk_training(spark, data_dir)
+    name, reloaded = load_risk_model(spark, base)
+    before = read_table(spark, f"{base}/risk_{name}_scores").select(
         "CustomerId", F.col("p").alias("p_before"))
-    after = M.probability_of_one(reloaded.transform(customers)).select(
+    after = M.probability_of_one(reloaded.transform(customer_rows(spark, data_dir))).select(
         "CustomerId", F.col("p").alias("p_after"))
     return before.join(after, "CustomerId", "inner")
 
