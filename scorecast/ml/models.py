@@ -31,6 +31,15 @@ LOGISTIC_GRID = [{"C": c} for c in (0.01, 0.1, 1.0, 10.0)]
 BOOSTED_GRID = [{"n_estimators": n, "learning_rate": r} for n in (100, 200) for r in (0.05, 0.1)]
 
 
+#: Fits run a job per iteration, so small training sets are kept in few tasks.
+ROWS_PER_TASK = 20_000
+
+
+def in_few_tasks(train: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in no more tasks than their number is worth; large sets keep theirs."""
+    return train.coalesce(1 + n_rows // ROWS_PER_TASK)
+
+
 def with_balanced_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
     """Add ``weight_col`` = N / (2 n_label) for each row's label."""
     counts = df.groupBy(F.col(label).alias("_lab")).agg(F.count(F.lit(1)).alias("_n"))
@@ -62,7 +71,7 @@ def fit_logistic(train: DataFrame, C: float = 1.0, features: str = "features",
     family = "binomial" if classes >= 2 else "multinomial"
     lr = LogisticRegression(featuresCol=features, labelCol=label, regParam=1.0 / (C * max(n, 1)),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=1e-10, family=family)
+                            maxIter=max_iter, tol=1e-6, family=family)
     return lr.fit(labelled)
 
 
@@ -113,12 +122,17 @@ def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel
 
 @dataclass
 class Candidate:
-    """Parameters to try; ``fit`` serves all candidates of a ``group``, ``cut`` makes this one."""
+    """Parameters to try, and how to fit them.
+
+    When candidates are compared, those of a ``group`` share one fit of ``largest``, from
+    which ``cut`` makes each one's model.
+    """
 
     model: str
     params: dict
     fit: Callable[[DataFrame, int], object]
     group: object = None
+    largest: Callable[[DataFrame, int], object] | None = None
     cut: Callable[[object], object] | None = None
 
 
@@ -133,10 +147,12 @@ def risk_candidates(logistic_grid: Sequence[dict] = LOGISTIC_GRID,
             for r in {g["learning_rate"] for g in boosted_grid}}
     for g in boosted_grid:
         n_trees, rate = g["n_estimators"], g["learning_rate"]
-        out.append(Candidate(
-            "boosted", dict(g),
-            lambda df, n, rate=rate: fit_boosted(df, most[rate], rate, label=label), ("boosted", rate),
-            None if n_trees == most[rate] else lambda model, k=n_trees: first_trees(model, k)))
+
+        def fit(df, _, k=n_trees, rate=rate):
+            return fit_boosted(df, k, rate, label=label)
+        out.append(Candidate("boosted", dict(g), fit, ("boosted", rate),
+                             lambda df, n, fit=fit, rate=rate: fit(df, n, most[rate]),
+                             lambda model, k=n_trees: first_trees(model, k)))
     return out
 
 
@@ -162,8 +178,8 @@ def cross_validate(data: DataFrame, candidates: Sequence[Candidate],
         tr = pre.transform(train)
         if prepare is not None:
             tr = prepare(tr)
-        tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
-        n = tr.count()
+        n = train.count()
+        tr = in_few_tasks(tr, n).persist(StorageLevel.MEMORY_AND_DISK)
         va = pre.transform(valid).persist(StorageLevel.MEMORY_AND_DISK)
         return tr, va, n
 
@@ -177,8 +193,9 @@ def cross_validate(data: DataFrame, candidates: Sequence[Candidate],
     def run(task):
         k, members = task
         tr, va, n = prepared[k]
-        fitted = candidates[members[0]].fit(tr, n)
-        models = [candidates[ci].cut(fitted) if candidates[ci].cut else fitted for ci in members]
+        first = candidates[members[0]]
+        fitted = (first.largest or first.fit)(tr, n)
+        models = [candidates[ci].cut(fitted) if first.cut else fitted for ci in members]
         return members, [evaluator.evaluate(m.transform(binary_label(va, label))) for m in models]
 
     tasks = [(k, members) for members in groups.values() for k in scored]

@@ -259,9 +259,9 @@ def _train_risk(spark: SparkSession, data_dir: str, base: str, pick: str = "most
 
         pre = fit_woe_preprocessor(train, LABEL)
         save_model(spark, pre, f"{base}/risk_woe_preprocessor")
-        tr = M.with_balanced_weights(pre.transform(train), LABEL).persist(
+        n = train.count()
+        tr = M.in_few_tasks(M.with_balanced_weights(pre.transform(train), LABEL), n).persist(
             StorageLevel.MEMORY_AND_DISK)
-        n = tr.count()
         metric_rows = []
         for name, (cand, cv_auc) in sorted(best.items()):
             model = cand.fit(tr, n)
