@@ -26,21 +26,28 @@ def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group:
 
     Ids may repeat, so rows are grouped and dropped by a key of their own.
     """
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-    found = find(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+    found = find(keyed.select(F.col(key).alias("doc_id"), "text")).select(
         F.col("doc_id").alias("row_key"), F.col(group).alias("group"))
-    members = stored(found.join(keyed.select("row_key", "doc_id"), "row_key"), "members")
+    members = stored(found.join(keyed.select(F.col(key).alias("row_key"), "doc_id"), "row_key"),
+                     "members")
     # Rows without id stay only where no other row of the group has one.
     order = F.struct(F.col("doc_id").isNotNull() if last else F.col("doc_id").isNull(),
                      "doc_id", "row_key")
     staying = (F.max_by if last else F.min_by)("row_key", order).alias("staying")
-    groups = members.groupBy("group").agg(staying, F.count(F.lit(1)).alias("size")).where("size > 1")
-    dropped = members.join(groups, "group").where("row_key <> staying").select("row_key")
-    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
+    # Written first, so that the rows of a very large group can be split over tasks.
+    groups = stored(members.groupBy("group").agg(
+        staying, F.count(F.lit(1)).alias("size")).where("size > 1"), "groups")
+    dropped = members.join(groups, "group").where("row_key <> staying").select(
+        F.col("row_key").alias(key))
+    return keyed.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents that fit none of the languages that the corpus names."""
     return keep_identified(docs)
 
 

@@ -22,6 +22,8 @@ from scorecast.llm.texts import TextBlock, blocks
 WINDOW = 64
 HIDDEN = 8
 #: At most about this many labelled documents of each language are learned from.
+#: Texts that mix two languages score about a half; those that fit none score less than this.
+LEAST_SCORE = 0.35
 SAMPLE_PER_LANGUAGE = 400
 UNDETERMINED = "und"
 
@@ -189,12 +191,12 @@ def _predict(model: LanguageModel):
     return run
 
 
-def _keep(model: LanguageModel, column: int, least: float):
+def _keep(model: LanguageModel, column: int, wanted: list[str], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for block in blocks(b.column(column)):
                 names, score = _labels(model, block)
-                good = (np.array(names) != UNDETERMINED) & (score >= least)
+                good = np.isin(names, wanted) & (score >= least)
                 yield b.slice(block.rows.start, block.n).filter(pa.array(good))
     return run
 
@@ -228,10 +230,17 @@ def identify_language(docs: DataFrame, learn: Column | None = None,
         _predict(model), "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
-    """The rows whose language can be told, with a score of ``least_score`` or more.
+def keep_identified(docs: DataFrame, languages: list[str] | None = None,
+                    least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows whose text is in one of ``languages`` (default: all that ``docs`` names).
 
-    All columns stay as they are.  Null texts and texts without a letter go.
+    All columns stay as they are, and repeated rows too.  Null texts, texts without a letter and
+    texts that fit no language by ``least_score`` go.  If no row has both a text and a
+    language, nothing can be learned and every row stays.
     """
-    return docs.mapInArrow(
-        _keep(fit_language_model(docs), docs.columns.index("text"), least_score), docs.schema)
+    model = fit_language_model(docs)
+    known = [name for name in model.languages if name != UNDETERMINED]
+    if not known:
+        return docs
+    wanted = known if languages is None else [name for name in known if name in languages]
+    return docs.mapInArrow(_keep(model, docs.columns.index("text"), wanted, least_score), docs.schema)
