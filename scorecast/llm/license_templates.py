@@ -1,4 +1,8 @@
-"""Short notices of common licences, as their authors ask to place them in files."""
+"""Short notices of common licences, as their authors ask to place them in files.
+
+Notices of related licences differ in a word or a number, so one of them finds the others
+too; VERSIONS lists the licences that such a notice can turn out to name.
+"""
 
 TEMPLATES = {
     "MIT": [
@@ -28,8 +32,24 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0."],
 }
 
+#: Known versions of each licence that is named with one.
+VERSIONS = {
+    "GPL": ["2.0", "3.0"],
+    "AGPL": ["3.0"],
+    "LGPL": ["2.0", "2.1", "3.0"],
+    "Apache": ["1.1", "2.0"],
+    "MPL": ["1.1", "2.0"],
+    "CC-BY": ["2.0", "2.5", "3.0", "4.0"],
+    "CC-BY-SA": ["2.0", "2.5", "3.0", "4.0"],
+    "CC-BY-NC": ["2.0", "2.5", "3.0", "4.0"],
+    "CC-BY-ND": ["2.0", "2.5", "3.0", "4.0"],
+    "CC-BY-NC-SA": ["2.0", "2.5", "3.0", "4.0"],
+    "CC-BY-NC-ND": ["2.0", "2.5", "3.0", "4.0"],
+}
+
 #: Titles that stand alone on a line at the head of licence files.
 TITLES = {
     "MIT": "MIT License",
+    "BSD-2-Clause": "BSD 2-Clause License",
     "BSD-3-Clause": "BSD 3-Clause License",
 }

@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.llm.license_templates import TEMPLATES, TITLES
+from scorecast.llm.license_templates import TEMPLATES, TITLES, VERSIONS
 from scorecast.llm.storage import stored
 
 LEAST_COSINE = 0.75
@@ -66,6 +66,37 @@ def titles(docs: DataFrame, named: dict[str, str] = TITLES) -> DataFrame:
         "doc_id", F.explode(found).alias("license"), F.lit(1.0).alias("cosine"))
 
 
+def exact_name(template: Column, run: Column, clauses: Column) -> Column:
+    """The licence that a run of words names, given the template that it is close to.
+
+    Related licences differ in their version and in words such as "Affero", which weigh little
+    in a cosine.  ``clauses`` is the BSD licence whose clauses the whole text has.  A run
+    that names no known version gives null.
+    """
+    text = F.array_join(run, " ")
+
+    def has(*words: str) -> Column:
+        return F.arrays_overlap(run, F.array(*map(F.lit, words)))
+
+    def versioned(name: Column, pattern: str) -> Column:
+        minor = F.regexp_extract(text, pattern, 2)
+        full = F.concat(name, F.lit("-"), F.regexp_extract(text, pattern, 1), F.lit("."),
+                        F.when(minor == "", "0").otherwise(minor))
+        return F.when(full.isin([f"{n}-{v}" for n, known in VERSIONS.items() for v in known]), full)
+
+    after_word = r"\bv(?:ersion)? ?(\d+)(?: (\d)\b)?"
+    gnu = F.when(has("affero"), "AGPL").when(has("lesser", "library"), "LGPL").otherwise("GPL")
+    shared = F.concat(F.lit("CC-BY"), F.when(has("nc", "noncommercial"), "-NC").otherwise(""),
+                      F.when(has("sa", "sharealike"), "-SA").when(
+                          has("nd", "noderivatives", "noderivs"), "-ND").otherwise(""))
+    return (F.when(template.isin("GPL-3.0", "LGPL-3.0"),
+                   F.when(has("gnu"), versioned(gnu, after_word)))
+            .when(template == "Apache-2.0", versioned(F.lit("Apache"), after_word))
+            .when(template == "MPL-2.0", versioned(F.lit("MPL"), after_word))
+            .when(template.startswith("CC-BY"), versioned(shared, r"\b(\d) (\d)\b"))
+            .when(template == "BSD-3-Clause", clauses).otherwise(template))
+
+
 def notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
             least: float = LEAST_COSINE) -> DataFrame:
     """doc_id, license and cosine of the best notice in each text that has one."""
@@ -91,7 +122,9 @@ def notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
         starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
             F.greatest(i - (size - 1), F.lit(0)), i))))
         return F.transform(starts, lambda i: F.struct(
-            F.lit(template).alias("template"), F.slice("words", i + 1, size).alias("run")))
+            F.lit(template).alias("template"), F.slice("words", i + 1, size).alias("run"),
+            # A run may end within the version number.
+            F.slice("words", i + 1, size + 2).alias("wider")))
 
     def weighed(run: Column) -> Column:
         return run["squares"] + F.pow(F.coalesce(idf[run["word"]], F.lit(0.0)) * run["times"], 2)
@@ -116,16 +149,22 @@ def notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
         license_name = F.when(F.col("template") == t, F.lit(name)).otherwise(license_name)
     every = sorted({w for words in telling for w in words})
     words = F.filter(F.split(F.lower("text"), _BETWEEN), lambda w: w != "")
+    # The third clause of the BSD licences is about endorsement; notices without clauses count as it.
+    clauses = F.when(F.array_contains("words", "redistributions")
+                     & ~F.array_contains("words", "endorse"), "BSD-2-Clause").otherwise("BSD-3-Clause")
     runs = docs.select("doc_id", words.alias("words")).where(F.arrays_overlap(
-        "words", F.array(*[F.lit(w) for w in every]))).select("doc_id", F.explode(F.flatten(
+        "words", F.array(*[F.lit(w) for w in every]))).select(
+        "doc_id", clauses.alias("clauses"), F.explode(F.flatten(
             F.array(*[runs_near(t) for t in range(len(named))]))).alias("near")).select(
-        "doc_id", "near.*")
+        "doc_id", "clauses", "near.*")
     # Every word weighs 1 or more, which bounds the cosine before other words are looked up.
     others = F.filter("run", lambda w: ~w.isin(vocabulary))
     close = runs.withColumn("product", products).where("product > 0").select(
-        "doc_id", license_name.alias("license"), "product", squares.alias("squares"),
-        F.array_sort(others).alias("others")).where(
-        F.col("product") >= least * F.sqrt(F.col("squares") + F.size("others"))).distinct()
+        "doc_id", "wider", "clauses", license_name.alias("template"), "product",
+        squares.alias("squares"), F.array_sort(others).alias("others")).where(
+        F.col("product") >= least * F.sqrt(F.col("squares") + F.size("others"))).select(
+        "doc_id", exact_name(F.col("template"), F.col("wider"), F.col("clauses")).alias("license"),
+        "product", "squares", "others").where("license is not null").distinct()
     close = stored(close, "runs")
     key = ["doc_id", "license", "product", "squares", "others"]
     rare = close.select(F.explode("others").alias("word")).distinct().join(counts, "word").select(

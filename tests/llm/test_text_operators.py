@@ -357,6 +357,32 @@ def test_notices_with_other_words_and_line_breaks(spark):
         i: name for i, name in enumerate(texts.values()) if name}
 
 
+def test_related_licenses_are_told_apart(spark):
+    """Notices as their licences word them; the holder and version 7 are made up."""
+    program = ("This program is free software: you can redistribute it and/or modify it under the "
+               "terms of the GNU {} as published by the Free Software Foundation, either version {} "
+               "of the License, or (at your option) any later version.")
+    short = "This work is licensed under the GNU {}, version {}."
+    bsd = ("Copyright 2024 Ann Example\nRedistribution and use in source and binary forms, with or "
+           "without modification, are permitted provided that the following conditions are met:\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice.\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be "
+             "used to endorse or promote products derived from this software.")
+    names = {("General Public License", "2"): "GPL-2.0", ("General Public License", "3"): "GPL-3.0",
+             ("Affero General Public License", "3"): "AGPL-3.0", ("General Public License", "7"): None,
+             ("Lesser General Public License", "2.1"): "LGPL-2.1",
+             ("Lesser General Public License", "3"): "LGPL-3.0"}
+    texts = {form.format(*k): name for k, name in names.items() for form in (program, short)}
+    texts |= {bsd: "BSD-2-Clause", bsd + third: "BSD-3-Clause", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+              "Licensed under the Apache License, Version 7.0.": None}
+    rng = random.Random(3)
+    rows = [(i, t) for i, t in enumerate([*texts, *(" ".join(prose(rng, 50)) for _ in range(300))])]
+    got = licenses.notices(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.license for r in got.collect()} == {
+        i: name for i, name in enumerate(texts.values()) if name}
+
+
 def test_empty_tables(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     labels = empty.select("doc_id", F.lit(1).alias("quality"))
