@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecast.ml.stages import WoEEncoder
 from scorecast.operators import moments as M
+from scorecast.operators.cleaning import CLEAN_COLUMNS, one_per_transaction, one_spelling
 from scorecast.operators.drift import drift_report as drift_between
+from scorecast.operators.validation import label_backtest as backtest
 from scorecast.plans.inputs import csv_lines, transactions
-from scorecast.plans.training import _lock, artifacts
-from scorecast.schemas import AMOUNT, CATEGORICAL_FEATURES, CUSTOMER_ID
+from scorecast.plans.training import _lock, artifacts, customer_labels
+from scorecast.schemas import AMOUNT, CATEGORICAL_FEATURES, CUSTOMER_ID, TRANSACTION_COLUMNS
+from scorecast.session import materialize
 from scorecast.sources.csv_export import parse_csv_lines
-from scorecast.sources.tables import is_stored, read_history, read_table, write_table
+from scorecast.sources.tables import (is_stored, job_dir, load_model, read_history, read_table,
+                                      save_model, write_table)
 from scorecast.sources.transactions import clean_numbers
 
 STATE_SCHEMA = f"CustomerId string, moments {M.MOMENTS_TYPE}, file_name string"
 
 
+def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the delivered CSV export, with NaN as null."""
+    return clean_numbers(parse_csv_lines(csv_lines(spark, data_dir)))
+
+
 def _moments_by_customer(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(CUSTOMER_ID).isNotNull()).groupBy(CUSTOMER_ID).agg(
         M.moments_of(F.col(AMOUNT)).alias("moments"))
@@ -74,6 +85,46 @@ def customer_history_incremental(spark: SparkSession, data_dir: str,
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the delivered CSV export with the transactions that models learned from."""
-    delivered = clean_numbers(parse_csv_lines(csv_lines(spark, data_dir)))
-    return drift_between(transactions(spark, data_dir), delivered, ["Amount", "Value"],
-                         CATEGORICAL_FEATURES)
+    return drift_between(transactions(spark, data_dir), delivered_rows(spark, data_dir),
+                         ["Amount", "Value"], CATEGORICAL_FEATURES)
+
+
+def clean_transactions(spark: SparkSession, data_dir: str,
+                       quarantine: str | None = None) -> DataFrame:
+    """Merge the export and the delivered CSV files into one clean, stored transaction table.
+
+    Each transaction has one row: the last one delivered, or that of the export.  Unusable rows
+    are written with their reason, file and line to ``quarantine`` (or the job's own folder).
+    A rerun replaces both tables.
+    """
+    base = job_dir(spark, "clean-transactions", data_dir)
+    place = ["file_name", "line_no"]
+    export = transactions(spark, data_dir).select(
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"),
+        *TRANSACTION_COLUMNS)
+    # Written once, as both tables are parts of it.
+    rows = materialize(one_spelling(export.unionByName(
+        delivered_rows(spark, data_dir).select(*place, *TRANSACTION_COLUMNS))))
+    write_table(rows.where("reason IS NOT NULL").select("reason", *place, *CLEAN_COLUMNS),
+                quarantine or f"{base}/quarantine")
+    write_table(one_per_transaction(rows.where("reason IS NULL"), place), f"{base}/clean")
+    return read_table(spark, f"{base}/clean")
+
+
+def woe_encode_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of evidence of each delivered row's values, learned from the export's fraud reports.
+
+    The encoder is saved and reloaded, as a later job would use it.
+    """
+    columns = ["Amount", "Value", *CATEGORICAL_FEATURES]
+    encoded = [f"{c}_woe" for c in columns]
+    path = f"{job_dir(spark, 'woe-encoder', data_dir)}/encoder"
+    encoder = WoEEncoder(inputCols=columns, outputCols=encoded, labelCol="FraudResult")
+    save_model(spark, PipelineModel([encoder.fit(transactions(spark, data_dir))]), path)
+    return load_model(spark, path).transform(delivered_rows(spark, data_dir)).select(
+        "file_name", "line_no", *encoded)
+
+
+def label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the customers of each labelled cluster did in the export that followed."""
+    return backtest(customer_labels(spark, data_dir), delivered_rows(spark, data_dir))

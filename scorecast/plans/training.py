@@ -29,6 +29,7 @@ from scorecast.operators.metrics import classification_metrics, regression_metri
 from scorecast.operators.split import class_weights as weights_of
 from scorecast.operators.split import stratified_folds
 from scorecast.operators.split import train_test_split as split_customers
+from scorecast.operators.validation import risk_groups
 from scorecast.plans.inputs import transactions
 from scorecast.schemas import LABEL, NUMERIC_FEATURES, TRANSACTION_COLUMNS
 from scorecast.session import fingerprint, materialize, work_dir
@@ -352,6 +353,20 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "CustomerId", "inner")
 
 
+def validate_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual risk of both saved risk models, on customers they never saw."""
+    base = ensure_risk_training(spark, data_dir)
+    unseen = materialize(split_customers(customer_rows(spark, data_dir)).where("is_test"))
+    found = None
+    for name in ("logistic", "boosted"):
+        scored = M.probability_of_one(load_model(spark, f"{base}/risk_{name}").transform(unseen))
+        groups = risk_groups(materialize(scored.select("CustomerId", F.col(LABEL).alias("y"), "p")))
+        groups = groups.select(F.lit(name).alias("model"), "*")
+        found = groups if found is None else found.union(groups)
+    write_table(found, f"{base}/risk_validation")
+    return read_table(spark, f"{base}/risk_validation")
+
+
 # --------------------------------------------------------------- loan models
 
 
