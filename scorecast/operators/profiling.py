@@ -150,11 +150,21 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact number of distinct non-null values per column."""
-    agg = df.agg(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(df.columns)])
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long")
-                     .alias("distinct_values")) for i, c in enumerate(df.columns)]
-    return agg.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    """Exact number of distinct non-null values per column.
+
+    Equal values are merged within each task before (column, value) pairs are shuffled.
+    """
+    def text(f):
+        # Adding 0.0 turns -0.0 into 0.0, the same number.
+        real = isinstance(f.dataType, (T.FloatType, T.DoubleType))
+        return (F.col(f.name) + F.lit(0.0) if real else F.col(f.name)).cast("string")
+    pairs = df.select(F.posexplode(F.array(*[text(f) for f in df.schema.fields])).alias(
+        "place", "value")).where("value IS NOT NULL").distinct()
+    counts = pairs.groupBy("place").agg(F.count(F.lit(1)).alias("n"))
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)),
+                                            "place int, column_name string")
+    return names.join(F.broadcast(counts), "place", "left").select(
+        "column_name", F.coalesce("n", F.lit(0).cast("long")).alias("distinct_values"))
 
 
 def distinct_counts_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:

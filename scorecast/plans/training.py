@@ -27,7 +27,7 @@ from scorecast.operators import woe as W
 from scorecast.operators.features import feature_job, loan_training_set
 from scorecast.operators.metrics import classification_metrics, regression_metrics, roc_auc
 from scorecast.operators.split import class_weights as weights_of
-from scorecast.operators.split import stratified_folds
+from scorecast.operators.split import first_by_hash, stratified_folds
 from scorecast.operators.split import train_test_split as split_customers
 from scorecast.operators.validation import risk_groups
 from scorecast.plans.inputs import transactions
@@ -380,47 +380,42 @@ def _train_loans(spark: SparkSession, data_dir: str, split_by: str = "row") -> N
     suffix = "" if split_by == "row" else f"-by-{split_by}"
     base = artifacts(spark, data_dir) + suffix
     # Replayed lines are exact copies; the scan's row position tells them apart.
-    rows = loan_training_set(transactions(spark, data_dir, with_row_key=True))
+    rows = materialize(loan_training_set(transactions(spark, data_dir, with_row_key=True)))
     key = "_row_key" if split_by == "row" else "CustomerId"
-    keys = split_customers(rows.select(key).distinct(), key=key)
-    test_keys = keys.where("is_test").count()
-    data = rows.join(keys, key, "inner").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train_raw = data.where(~F.col("is_test")).drop("is_test")
-        test_raw = data.where(F.col("is_test")).drop("is_test")
-        # aggregates are recomputed within each split's own rows
-        train = feature_job(train_raw.select(*TRANSACTION_COLUMNS, "_row_key", "LoanAmount",
-                                             "LoanDuration"))
-        test = feature_job(test_raw.select(*TRANSACTION_COLUMNS, "_row_key", "LoanAmount",
-                                           "LoanDuration"))
-        pre = fit_standard_preprocessor(train, add_missing=False)
-        tr = pre.transform(train).select("features", "LoanAmount", "LoanDuration").persist(
-            StorageLevel.MEMORY_AND_DISK)
-        tr.count()
-        predictions = pre.transform(test).select("TransactionId", "_row_key", "LoanAmount",
-                                                  "LoanDuration", "features")
-        metric_rows = []
-        targets = {"loan_amount": "LoanAmount", "loan_duration": "LoanDuration"}
-        with ThreadPoolExecutor(len(targets)) as pool:
-            models = list(pool.map(lambda t: M.fit_regressor(tr, t), targets.values()))
-        for name, model in zip(targets, models):
-            save_model(spark, PipelineModel([*pre.stages, model]), f"{base}/{name}")
-            predictions = model.transform(predictions).withColumnRenamed(
-                "prediction", f"{name}_prediction")
-        predictions = predictions.drop("features")
-        write_table(predictions, f"{base}/loan_predictions")
-        stored = read_table(spark, f"{base}/loan_predictions")
-        for name, target in (("loan_amount", "LoanAmount"), ("loan_duration", "LoanDuration")):
-            m = regression_metrics(stored, target, f"{name}_prediction").collect()[0]
-            metric_rows += [(name, "mse", m["mse"]), (name, "r2", m["r2"]),
-                            (name, "n_test", float(m["n"]))]
-            if split_by == "customer":
-                metric_rows.append((name, "n_test_customers", float(test_keys)))
-        tr.unpersist()
-        write_table(spark.createDataFrame(metric_rows, "model string, name string, value double"),
-                    f"{base}/loan_metrics")
-    finally:
-        data.unpersist()
+    keys = rows.select(key) if split_by == "row" else rows.select(key).distinct()
+    is_test = first_by_hash(keys, key, 0.2, seed=42)
+    train_raw, test_raw = rows.where(~is_test), rows.where(is_test)
+    # aggregates are recomputed within each split's own rows
+    train = feature_job(train_raw.select(*TRANSACTION_COLUMNS, "_row_key", "LoanAmount",
+                                         "LoanDuration"))
+    test = feature_job(test_raw.select(*TRANSACTION_COLUMNS, "_row_key", "LoanAmount",
+                                       "LoanDuration"))
+    pre = fit_standard_preprocessor(train, add_missing=False)
+    tr = pre.transform(train).select("features", "LoanAmount", "LoanDuration").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    tr.count()
+    predictions = pre.transform(test).select("TransactionId", "_row_key", "LoanAmount",
+                                              "LoanDuration", "features")
+    metric_rows = []
+    targets = {"loan_amount": "LoanAmount", "loan_duration": "LoanDuration"}
+    with ThreadPoolExecutor(len(targets)) as pool:
+        models = list(pool.map(lambda t: M.fit_regressor(tr, t), targets.values()))
+    for name, model in zip(targets, models):
+        save_model(spark, PipelineModel([*pre.stages, model]), f"{base}/{name}")
+        predictions = model.transform(predictions).withColumnRenamed(
+            "prediction", f"{name}_prediction")
+    predictions = predictions.drop("features")
+    write_table(predictions, f"{base}/loan_predictions")
+    stored = read_table(spark, f"{base}/loan_predictions")
+    for name, target in (("loan_amount", "LoanAmount"), ("loan_duration", "LoanDuration")):
+        m = regression_metrics(stored, target, f"{name}_prediction").collect()[0]
+        metric_rows += [(name, "mse", m["mse"]), (name, "r2", m["r2"]),
+                        (name, "n_test", float(m["n"]))]
+        if split_by == "customer":
+            metric_rows.append((name, "n_test_customers", float(keys.where(is_test).count())))
+    tr.unpersist()
+    write_table(spark.createDataFrame(metric_rows, "model string, name string, value double"),
+                f"{base}/loan_metrics")
 
 
 def ensure_loan_training(spark: SparkSession, data_dir: str, split_by: str = "row") -> str:
