@@ -70,6 +70,16 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def plausible(kind: str, text: str) -> bool:
+    """Whether words that the trained field takes for ``kind`` can be that at all.
+
+    Order numbers, ISBNs and account numbers look like card numbers, but lack their check digit.
+    Shorter numbers are phone numbers, as a rule, and stay.
+    """
+    digits = _NOT_DIGIT.sub("", text)
+    return kind != "card" or len(digits) < 12 or (len(digits) <= 19 and passes_luhn(digits))
+
+
 _CLASSES = {"digit": "0123456789", "at": "@", "dot": ".", "dash": "-", "plus": "+()",
             "equals": "=:", "quote": "\"'"}
 SHAPES = 5 * 3 * 2 * 4 * 3 * 2 * 2 * 2
@@ -241,7 +251,7 @@ def block_spans(block: TextBlock, field: ChainField) -> list[list[Span]]:
                         start += 1
                     while end > start and text[end - 1] in "\"'>)]},;:.!? \t\n\v\f\r":
                         end -= 1
-                    if _TELLING.search(text, start, end):
+                    if _TELLING.search(text, start, end) and plausible(kind, text[start:end]):
                         found.append((kind, start, end, False))
         out[i] = sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
     return out
@@ -290,7 +300,8 @@ def find_personal_data(docs: DataFrame, examples: str = EXAMPLES) -> DataFrame:
 
     Places count code points of the whole text, ends are exclusive.  Null and
     empty texts have no spans.  What a pattern found is cut out of the trained field's
-    spans; their other parts stay if they have a digit or an @.
+    spans; their other parts stay if they have a digit or an @ and can be of their kind
+    (twelve digits or more are a card only with a right check digit).
     """
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _find(train(examples)), f"doc_id long, spans {SPAN_TYPE}")

@@ -1,9 +1,10 @@
 """Quality scores by co-training a text view and a metadata view.
 
 One classifier sees only what the text is like, the other only the page's
-metadata.  Over several rounds each labels the unlabelled documents that it is
-surest of for the other one.  Both are then calibrated on labelled documents that
-neither has learned from, and the calibrated views are combined.
+metadata.  Over several rounds each scores all unlabelled documents and labels those
+that it is surest of for the other one, which learns from a sample of them.  Both are
+then calibrated on labelled documents that neither has learned from, and the calibrated
+views are combined.
 """
 
 from __future__ import annotations
@@ -13,19 +14,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecast.llm.arrow import batch
 from scorecast.llm.quality_rules import Counts
-from scorecast.llm.texts import blocks, mix
+from scorecast.llm.storage import stored
+from scorecast.llm.texts import blocks
 
-#: Bounds of the two samples that the classifiers learn from.
+#: Bounds of the two samples that a classifier learns from.
 LABELLED_SAMPLE = 4000
-UNLABELLED_SAMPLE = 4000
+PSEUDO_LABELLED_SAMPLE = 4000
 METADATA = ["source", "lang"]
-BUCKETS = 64
+SIGNS = 18
+#: Log-odds lie within this range; they are counted in steps of a hundredth.
+MOST_ODDS = 30
+STEPS = 100
 
 
 def text_view(c: Counts) -> np.ndarray:
@@ -40,19 +44,6 @@ def text_view(c: Counts) -> np.ndarray:
     return np.concatenate([np.minimum(rates, 1), np.minimum(10 * rates, 1)], axis=1)
 
 
-def metadata_view(columns: list[pa.Array]) -> np.ndarray:
-    """Indicator of each value's hash bucket, column by column; null is a value."""
-    out = np.zeros((len(columns[0]), BUCKETS * len(columns)))
-    for k, column in enumerate(columns):
-        coded = pc.fill_null(column, "").dictionary_encode()
-        values = [int.from_bytes(v.encode()[:512], "little") % (2**61 - 1)
-                  for v in coded.dictionary.to_pylist()]
-        bucket = (mix(np.array(values, np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)
-        if len(bucket):
-            out[np.arange(len(out)), BUCKETS * k + bucket[coded.indices.to_numpy()]] = 1
-    return out
-
-
 @dataclass
 class Logistic:
     """A logistic regression; the last weight is the intercept."""
@@ -76,7 +67,37 @@ class Logistic:
         return cls(w)
 
     def odds(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)
+        return np.clip(x @ self.weights[:-1] + self.weights[-1], -MOST_ODDS, MOST_ODDS)
+
+
+@dataclass
+class Evidence:
+    """Naive Bayes over metadata: what each known value says for good quality.
+
+    ``values`` are hashes of column and value, in order.  Values that no learned document has
+    say nothing.
+    """
+
+    values: np.ndarray
+    weights: np.ndarray
+    prior: float
+
+    @classmethod
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> Evidence:
+        values, at = np.unique(x.ravel(), return_inverse=True)
+        seen = np.bincount(at, minlength=len(values))
+        good = np.bincount(at, np.repeat(y, x.shape[1]), len(values))
+        all_good, n = float(y.sum()), len(y)
+        weights = (np.log((good + 1) / (all_good + 2))
+                   - np.log((seen - good + 1) / (n - all_good + 2)))
+        return cls(values, weights, float(np.log((all_good + 1) / (n - all_good + 1))))
+
+    def odds(self, x: np.ndarray) -> np.ndarray:
+        if not len(self.values):
+            return np.full(len(x), self.prior)
+        at = np.minimum(np.searchsorted(self.values, x), len(self.values) - 1)
+        said = np.where(self.values[at] == x, self.weights[at], 0).sum(axis=1)
+        return np.clip(self.prior + said, -MOST_ODDS, MOST_ODDS)
 
 
 def probability(odds: np.ndarray) -> np.ndarray:
@@ -87,7 +108,7 @@ def probability(odds: np.ndarray) -> np.ndarray:
 class CoTrained:
     """The two views' classifiers, their calibrations, and their combination."""
 
-    views: list[Logistic]
+    views: list[Logistic | Evidence]
     calibrations: list[Logistic]
     combined: Logistic
 
@@ -99,98 +120,144 @@ class CoTrained:
                 probability(self.combined.odds(np.stack(odds, axis=1))))
 
 
-def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray],
-             rounds: int = 5, share: float = 0.05) -> CoTrained:
-    """Let two views teach each other.
+def _steps(odds: np.ndarray) -> np.ndarray:
+    return np.floor((odds + MOST_ODDS) * STEPS).astype(np.int64)
+
 
-    A quarter of the labelled rows is set aside for the calibration.  In each round,
-    either view hands the surest ``share`` of the unlabelled rows to the other one,
-    in the classes' proportion.
+def surest(counts: np.ndarray, bad: float, good: float) -> tuple[np.ndarray, np.ndarray]:
+    """What share of each step of log-odds is among the ``bad`` lowest and ``good`` highest rows.
+
+    Rows that a view finds more likely good are never among the lowest, nor the other way round.
     """
-    aside = np.arange(len(y)) % 4 == 3
-    xs = [[v[~aside]] for v in labelled]
-    ys = [[y[~aside]], [y[~aside]]]
-    free = np.ones(len(unlabelled[0]), bool)
-    positive = float(y.mean()) if len(y) else 0.5
-    views = [Logistic.fit(np.concatenate(x), np.concatenate(t)) for x, t in zip(xs, ys)]
-    for _ in range(rounds):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            rows = np.flatnonzero(free)
-            order = rows[np.argsort(views[teacher].odds(unlabelled[teacher][rows]), kind="stable")]
-            n = int(share * len(free))
-            good, bad = int(round(n * positive)), int(round(n * (1 - positive)))
-            if good + bad == 0 or good + bad > len(order):
-                continue
-            chosen = np.concatenate([order[:bad], order[len(order) - good:]])
-            free[chosen] = False
-            xs[pupil].append(unlabelled[pupil][chosen])
-            ys[pupil].append(np.repeat([0.0, 1.0], [bad, good]))
-        views = [Logistic.fit(np.concatenate(x), np.concatenate(t)) for x, t in zip(xs, ys)]
-    odds = [m.odds(v[aside]) for m, v in zip(views, labelled)]
-    calibrations = [Logistic.fit(o[:, None], y[aside], 0.1) for o in odds]
-    both = np.stack([c.odds(o[:, None]) for c, o in zip(calibrations, odds)], axis=1)
-    return CoTrained(views, calibrations, Logistic.fit(both, y[aside], 0.1))
+    def first(n: np.ndarray, most: float) -> np.ndarray:
+        return np.clip((most - (np.cumsum(n) - n)) / np.maximum(n, 1), 0, 1)
+
+    low, high = first(counts, bad), first(counts[::-1], good)[::-1]
+    low[MOST_ODDS * STEPS:] = 0
+    high[:MOST_ODDS * STEPS + 1] = 0
+    return low, high
 
 
-def _batch_views(b: pa.RecordBatch) -> Iterator[tuple[slice, list[np.ndarray]]]:
-    """Both views of a batch of doc_id, text and the metadata columns, by block."""
-    for block in blocks(b.column(1)):
-        part = b.slice(block.rows.start, block.n)
-        yield block.rows, [text_view(Counts(block)),
-                           metadata_view([part.column(2 + k) for k in range(len(METADATA))])]
+def _matrices(b: pa.RecordBatch) -> list[np.ndarray]:
+    """Both views of a batch of stored rows."""
+    return [b.column(k).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            for k, width in ((1, SIGNS), (2, len(METADATA)))]
 
 
 def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        for rows, (text, meta) in _batch_views(b):
-            quality = b.column(2 + len(METADATA)).slice(rows.start, len(text))
-            yield batch(text=list(text), meta=list(meta), quality=quality)
+        for block in blocks(b.column(1)):
+            part = b.slice(block.rows.start, block.n)
+            ends = pa.array(np.arange(block.n + 1, dtype=np.int32) * SIGNS)
+            signs = pa.array(text_view(Counts(block)).ravel())
+            yield batch(doc_id=part.column(0), text=pa.ListArray.from_arrays(ends, signs),
+                        metadata=part.column(2), draw=part.column(3))
+
+
+def _count_odds(views: list[Logistic | Evidence]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2 * MOST_ODDS * STEPS + 1), np.int64)
+        for b in batches:
+            for k, (view, x) in enumerate(zip(views, _matrices(b))):
+                counts[k] += np.bincount(_steps(view.odds(x)), minlength=counts.shape[1])
+        teacher, step = np.nonzero(counts)
+        yield batch(teacher=teacher, step=step, n=counts[teacher, step])
+    return run
+
+
+def _choose(views: list[Logistic | Evidence], shares: list[tuple[np.ndarray, np.ndarray]],
+            turn: float):
+    """Rows that each view labels for the other one; ``shares`` says how many of each step."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            xs, draw = _matrices(b), (b.column(3).to_numpy() + turn) % 1
+            for k, (low, high) in enumerate(shares):
+                step = _steps(views[k].odds(xs[k]))
+                good = draw >= 1 - high[step]
+                rows = np.flatnonzero(good | (draw < low[step]))
+                yield batch(pupil=np.full(len(rows), 1 - k), quality=good[rows].astype(float),
+                            text=b.column(1).take(pa.array(rows)),
+                            metadata=b.column(2).take(pa.array(rows)))
+    return run
+
+
+def _collected(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Both views, the labels and a fourth column of a bounded sample, in a fixed order."""
+    found = rows.toPandas()
+    views = [np.array(found[c].tolist(), kind).reshape(-1, n) for c, kind, n in (
+        ("text", float, SIGNS), ("metadata", np.int64, len(METADATA)))]
+    y, extra = found["quality"].to_numpy(float), found["extra"].to_numpy(float)
+    order = np.lexsort([*views[0].T, *views[1].T, y, extra])
+    return [v[order] for v in views], y[order], extra[order]
+
+
+def co_train(rows: DataFrame, labelled: int, pseudo_labelled: int, rounds: int = 4,
+             share: float = 0.05) -> CoTrained:
+    """Let two views teach each other.
+
+    A quarter of the labelled sample is set aside for the calibration.  In round r, either view
+    labels the surest r times ``share`` of all unlabelled rows for the other one, in the classes'
+    proportion, and about ``pseudo_labelled`` of those are learned from.
+    """
+    known, unknown = rows.where("quality is not null"), rows.where("quality is null")
+    part = labelled / max(known.count(), 1)
+    xs, y, draw = _collected(known.where(F.col("draw") < part).withColumn("extra", F.col("draw")))
+    aside = np.floor(draw * 2**30).astype(np.int64) % 4 == 3
+    own, taught = [[x[~aside] for x in xs], y[~aside]], float(y.mean()) if len(y) else 0.5
+    fits = [Logistic.fit, Evidence.fit]
+    views = [fit(x, own[1]) for fit, x in zip(fits, own[0])]
+    for turn in range(1, rounds + 1 if len(own[1]) else 1):
+        counts = np.zeros((2, 2 * MOST_ODDS * STEPS + 1))
+        for r in unknown.select("doc_id", "text", "metadata").mapInArrow(
+                _count_odds(views), "teacher long, step long, n long").groupBy(
+                "teacher", "step").agg(F.sum("n").alias("n")).collect():
+            counts[r.teacher, r.step] = r.n
+        n = turn * share * counts[0].sum()
+        rate = min(1.0, pseudo_labelled / max(n, 1))
+        shares = [tuple(rate * s for s in surest(c, n * (1 - taught), n * taught)) for c in counts]
+        new, labels, pupil = _collected(unknown.select("doc_id", "text", "metadata", "draw").mapInArrow(
+            _choose(views, shares, turn * 0.618), "pupil long, quality double, text array<double>, "
+            "metadata array<long>").withColumnRenamed("pupil", "extra"))
+        views = [fit(np.concatenate([own[0][k], new[k][pupil == k]]),
+                     np.concatenate([own[1], labels[pupil == k]])) for k, fit in enumerate(fits)]
+    odds = [m.odds(x[aside]) for m, x in zip(views, xs)]
+    calibrations = [Logistic.fit(o[:, None], y[aside], 0.1) for o in odds]
+    both = np.stack([c.odds(o[:, None]) for c, o in zip(calibrations, odds)], axis=1)
+    return CoTrained(views, calibrations, Logistic.fit(both, y[aside], 0.1))
 
 
 def _score(model: CoTrained):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for rows, views in _batch_views(b):
-                text, meta, score = model.scores(views)
-                yield batch(doc_id=b.column(0).slice(rows.start, len(text)), text_score=text,
-                            metadata_score=meta, score=score, kept=score >= 0.5)
+            text, meta, score = model.scores(_matrices(b))
+            yield batch(doc_id=b.column(0), text_score=text, metadata_score=meta, score=score,
+                        kept=score >= 0.5)
     return run
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_SAMPLE,
-                   unlabelled: int = UNLABELLED_SAMPLE) -> DataFrame:
+                   pseudo_labelled: int = PSEUDO_LABELLED_SAMPLE) -> DataFrame:
     """Score every document's quality.
 
     ``docs`` has doc_id, text, source and lang, ``labels`` doc_id and quality (1 or 0).
     Returns doc_id, text_score, metadata_score, score (probability of good quality)
-    and kept (score of one half or more).  The classifiers learn from about
-    ``labelled`` and ``unlabelled`` documents, drawn by hash.  Null texts count as
-    empty, null metadata as a value of its own.  Without any label all scores are 0.5.
+    and kept (score of one half or more), one row per input row.  A classifier learns from
+    about ``labelled`` labelled documents and, in each round, ``pseudo_labelled`` of those that
+    the other one labels; which ones follows from a hash of their ids.  Null texts count as
+    empty, null metadata as a value of its own.  A document with several labels has the lowest.
+    Without any label all scores are 0.5.
     """
-    docs = docs.select(F.col("doc_id").cast("long"),
-                       *[F.col(c).cast("string") for c in ["text", *METADATA]])
-    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).where(
-        "doc_id is not null and quality in (0, 1)")
-
-    def drawn(df: DataFrame, most: int, seed: int) -> DataFrame:
-        share = most / max(df.count(), 1)
-        return df.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30))
-                        < share * (1 << 30))
-
-    # The draw bounds this side of the join.
-    chosen = F.broadcast(drawn(known, labelled, 1).dropDuplicates(["doc_id"]).limit(2 * labelled))
-    rows = docs.join(chosen, "doc_id").unionByName(
-        drawn(docs, unlabelled, 2).limit(2 * unlabelled).withColumn(
-            "quality", F.lit(None).cast("double")))
-    found = rows.mapInArrow(_views, "text array<double>, meta array<double>, quality double"
-                            ).toPandas()
-    sizes = [2 * 9, BUCKETS * len(METADATA)]
-    has = found["quality"].notna().to_numpy()
-    views = [np.array(found[c].tolist()).reshape(-1, n) for c, n in zip(("text", "meta"), sizes)]
-    # Fixed order, however the rows arrive.
-    order = np.lexsort(np.concatenate(views, axis=1).T[::-1])
-    views, has, y = [v[order] for v in views], has[order], found["quality"].to_numpy()[order]
-    model = co_train([v[has] for v in views], y[has], [v[~has] for v in views])
-    return docs.mapInArrow(
-        _score(model), "doc_id long, text_score double, metadata_score double, score double, "
-        "kept boolean")
+    draw = F.pmod(F.xxhash64(F.lit(1), F.col("doc_id").cast("long")), F.lit(1 << 40)) / (1 << 40)
+    read = docs.select(
+        F.col("doc_id").cast("long"), F.col("text").cast("string"),
+        F.array(*[F.xxhash64(F.lit(k), F.col(c).cast("string")) for k, c in enumerate(METADATA)]),
+        draw)
+    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy(
+        F.col("doc_id").cast("long")).agg(F.min("quality").cast("double").alias("quality"))
+    views = read.mapInArrow(
+        _views, "doc_id long, text array<double>, metadata array<long>, draw double")
+    # Texts are read once; all rounds and the scores work on the stored views.
+    rows = stored(views.join(known, "doc_id", "left").select(*views.columns, "quality"), "views")
+    return rows.select("doc_id", "text", "metadata").mapInArrow(
+        _score(co_train(rows, labelled, pseudo_labelled)), "doc_id long, text_score double, "
+        "metadata_score double, score double, kept boolean")

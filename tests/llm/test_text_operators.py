@@ -8,11 +8,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scorecast.llm import bpe, cuckoo, language, licenses, packing, personal_data
+from scorecast.llm import (bpe, cuckoo, language, licenses, packing, personal_data,
+                           quality_model)
 from scorecast.llm.exact_duplicates import digests, exact_duplicates, update_index
 from scorecast.llm.near_duplicates import near_duplicates
 from scorecast.llm.quality_model import quality_scores
@@ -292,6 +294,14 @@ def test_field_finds_what_patterns_miss(spark):
     assert hidden[1] == 'the token = "<SECRET>" was lost in 1999 by anyone' and hidden[2] is None
 
 
+def test_other_long_numbers_are_no_cards():
+    """All numbers are made up."""
+    texts = ["The book has ISBN 978-3-16-148410-0 on its back.", "Invoice 20240117000454 is open.",
+             "pay to DE89 3704 0044 0532 0130 00 by Friday", "Order no. 4000 1234 5678 9011 shipped"]
+    found = personal_data.block_spans(next(blocks(pa.array(texts))), personal_data.train())
+    assert [[s for s in spans if s[0] == "card"] for spans in found] == [[]] * len(texts)
+
+
 def test_lists_of_numbers_and_addresses_are_found_whole():
     """The numbers and addresses are made up."""
     field = personal_data.train()
@@ -328,6 +338,30 @@ def test_quality_scores_of_unseen_documents(spark, mid_dir):
         "int"))).first()[0] > 0.95
 
 
+def test_surest_rows_by_steps_of_odds():
+    middle = quality_model.MOST_ODDS * quality_model.STEPS
+    counts = np.zeros(2 * middle + 1)
+    counts[[5, 9, middle, middle + 3, 2 * middle]] = 10, 20, 100, 40, 10
+    low, high = quality_model.surest(counts, 20, 30)
+    assert (low[5], low[9], high[middle + 3], high[2 * middle]) == (1, 0.5, 0.5, 1)
+    low, high = quality_model.surest(counts, 500, 500)
+    assert (low * counts).sum() == 30 and (high * counts).sum() == 50
+
+
+def test_unlabelled_documents_teach_what_labels_lack(spark):
+    """Labels cover two sources; for the other four, only the texts tell which are good."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(prose(rng, 60) if i % 2 else ["#$%&"] * 60),
+             f"source {i % 2 if i < 200 else i % 6}", None)
+            for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    found = quality_scores(docs, labels).where("doc_id >= 200").collect()
+    assert all(r.kept == bool(r.doc_id % 2) for r in found) and len(found) == 1800
+    sides = [[r.metadata_score for r in found if r.doc_id % 2 == k] for k in (0, 1)]
+    assert max(sides[0]) < min(sides[1])
+
+
 def test_licenses_of_folders_and_notices(spark):
     notice = "some words\nLicensed under the Apache License, Version 2.0.\nmore words"
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "text"),
