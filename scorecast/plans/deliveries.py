@@ -6,14 +6,20 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecast.functions.scorecard import score_card
+from scorecast.ml.models import probability_of_one
 from scorecast.ml.stages import WoEEncoder
 from scorecast.operators import moments as M
 from scorecast.operators.cleaning import CLEAN_COLUMNS, one_per_transaction, one_spelling
+from scorecast.operators.customers import customer_last_row
 from scorecast.operators.drift import drift_report as drift_between
+from scorecast.operators.features import feature_job
 from scorecast.operators.validation import label_backtest as backtest
 from scorecast.plans.inputs import csv_lines, transactions
-from scorecast.plans.training import _lock, artifacts, customer_labels
-from scorecast.schemas import AMOUNT, CATEGORICAL_FEATURES, CUSTOMER_ID, TRANSACTION_COLUMNS
+from scorecast.plans.training import (_lock, artifacts, attach_label, customer_labels,
+                                      label_customers, load_risk_model, train_risk_models)
+from scorecast.schemas import (AGGREGATE_COLUMNS, AMOUNT, CATEGORICAL_FEATURES, CUSTOMER_ID, LABEL,
+                               TRANSACTION_COLUMNS)
 from scorecast.session import materialize
 from scorecast.sources.csv_export import parse_csv_lines
 from scorecast.sources.tables import (is_stored, job_dir, load_model, read_history, read_table,
@@ -128,3 +134,26 @@ def woe_encode_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the customers of each labelled cluster did in the export that followed."""
     return backtest(customer_labels(spark, data_dir), delivered_rows(spark, data_dir))
+
+
+def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A current credit score for each customer of the export and the delivered files.
+
+    All transactions together are labelled (1: the least engaged customers), processed and
+    trained on anew.  The processed table, the models and the scores replace those of the last run.
+    """
+    base = job_dir(spark, "customer-scores", data_dir)
+    rows = materialize(transactions(spark, data_dir).select(*TRANSACTION_COLUMNS).unionByName(
+        delivered_rows(spark, data_dir).select(*TRANSACTION_COLUMNS)))
+    labels = materialize(label_customers(rows, "least_engaged"))
+    write_table(attach_label(feature_job(rows), labels), f"{base}/processed")
+    customers = materialize(customer_last_row(read_table(spark, f"{base}/processed")))
+    train_risk_models(customers, base)
+    _, model = load_risk_model(spark, base)
+    # Preprocessing overwrites its inputs, so the customer's values are kept beside them.
+    kept = F.struct(CUSTOMER_ID, *AGGREGATE_COLUMNS, F.col(LABEL).alias("label")).alias("_in")
+    scored = probability_of_one(model.transform(customers.select("*", kept)), "_p")
+    card = score_card("_p", F.lit(None), F.lit(None))
+    write_table(scored.select("_in.*", *[card[c].alias(c) for c in (
+        "risk_probability", "is_high_risk", "credit_score", "risk_band")]), f"{base}/scores")
+    return read_table(spark, f"{base}/scores")

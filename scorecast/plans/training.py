@@ -78,11 +78,13 @@ def _stored(spark: SparkSession, path: str, build) -> DataFrame:
 # ---------------------------------------------------------------- labelling
 
 
-def rfm_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM metrics and rank-sum score per customer, materialized once."""
-    from scorecast.plans.customers import rfm_table
-    rfm = materialize(rfm_table(spark, data_dir))
-    return materialize(C.rfm_risk_score(rfm))
+def label_customers(rows: DataFrame, pick: str = "most_engaged") -> DataFrame:
+    """Per customer of ``rows``: RFM, cluster, rank-sum score and the proxy risk label."""
+    rfm = materialize(C.rfm_from_parts(materialize(C.rfm_parts(rows))))
+    clustered = materialize(L.rfm_clusters(materialize(C.rfm_risk_score(rfm))))
+    return L.proxy_label(clustered, pick).select(
+        "CustomerId", "recency", "frequency", "monetary", "cluster", "risk_score",
+        "is_high_risk")
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +104,8 @@ def customer_labels(spark: SparkSession, data_dir: str, pick: str = "most_engage
 
 
 def proxy_label(spark: SparkSession, data_dir: str, pick: str = "most_engaged") -> DataFrame:
-    """Per customer: RFM, cluster, rank-sum score and the proxy risk label."""
-    clustered = materialize(L.rfm_clusters(rfm_scored(spark, data_dir)))
-    return L.proxy_label(clustered, pick).select(
-        "CustomerId", "recency", "frequency", "monetary", "cluster", "risk_score",
-        "is_high_risk")
+    """The proxy risk label of the export's customers, with what it follows from."""
+    return label_customers(transactions(spark, data_dir), pick)
 
 
 def proxy_label_least_engaged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,15 +199,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- risk models
 
 
-def _risk_split(spark: SparkSession, data_dir: str, pick: str = "most_engaged") -> DataFrame:
-    customers = customer_rows(spark, data_dir)
-    if pick != "most_engaged":
-        customers = attach_label(customers.drop(LABEL), customer_labels(spark, data_dir, pick))
-    return split_customers(customers).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _fit_single(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
-    data = _risk_split(spark, data_dir)
+    data = split_customers(customer_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = data.where(~F.col("is_test"))
         pre = fit_woe_preprocessor(train, LABEL)
@@ -239,10 +231,11 @@ def boosted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_single(spark, data_dir, "boosted")
 
 
-def _train_risk(spark: SparkSession, data_dir: str, base: str, pick: str = "most_engaged",
-                logistic_grid=M.LOGISTIC_GRID, boosted_grid=M.BOOSTED_GRID,
-                parallelism: int = 4) -> None:
-    data = _risk_split(spark, data_dir, pick)
+def train_risk_models(customers: DataFrame, base: str, logistic_grid=M.LOGISTIC_GRID,
+                      boosted_grid=M.BOOSTED_GRID, parallelism: int = 4) -> None:
+    """Tune, fit and test the risk classifiers on labelled customers; all is stored at ``base``."""
+    spark = customers.sparkSession
+    data = split_customers(customers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = data.where(~F.col("is_test"))
         folded = stratified_folds(train, label=LABEL).persist(StorageLevel.MEMORY_AND_DISK)
@@ -292,7 +285,7 @@ def ensure_risk_training(spark: SparkSession, data_dir: str) -> str:
     base = artifacts(spark, data_dir)
     with _lock(base + "/risk"):
         if not is_stored(spark, f"{base}/risk_metrics"):
-            _train_risk(spark, data_dir, base)
+            train_risk_models(customer_rows(spark, data_dir), base)
     return base
 
 
@@ -304,7 +297,9 @@ def scorecard_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineMo
     base = f"{artifacts(spark, data_dir)}/scorecard"
     with _lock(base):
         if not is_stored(spark, f"{base}/risk_metrics"):
-            _train_risk(spark, data_dir, base, "least_engaged", boosted_grid=())
+            customers = attach_label(customer_rows(spark, data_dir).drop(LABEL),
+                                     customer_labels(spark, data_dir, "least_engaged"))
+            train_risk_models(customers, base, boosted_grid=())
     return base, load_model(spark, f"{base}/risk_logistic")
 
 
