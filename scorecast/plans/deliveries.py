@@ -13,7 +13,7 @@ from scorecast.operators import moments as M
 from scorecast.operators.cleaning import CLEAN_COLUMNS, one_per_transaction, one_spelling
 from scorecast.operators.customers import customer_last_row
 from scorecast.operators.drift import drift_report as drift_between
-from scorecast.operators.features import feature_job
+from scorecast.operators.features import feature_job as add_features
 from scorecast.operators.validation import label_backtest as backtest
 from scorecast.plans.inputs import csv_lines, transactions
 from scorecast.plans.training import (_lock, artifacts, attach_label, customer_labels,
@@ -146,7 +146,7 @@ def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(transactions(spark, data_dir).select(*TRANSACTION_COLUMNS).unionByName(
         delivered_rows(spark, data_dir).select(*TRANSACTION_COLUMNS)))
     labels = materialize(label_customers(rows, "least_engaged"))
-    write_table(attach_label(feature_job(rows), labels), f"{base}/processed")
+    write_table(attach_label(add_features(rows), labels), f"{base}/processed")
     customers = materialize(customer_last_row(read_table(spark, f"{base}/processed")))
     train_risk_models(customers, base)
     _, model = load_risk_model(spark, base)
