@@ -92,6 +92,21 @@ def test_heavy_customer_is_split_over_tasks(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_rows_of_many_customers_are_joined_without_sorting(spark, monkeypatch, capsys):
+    """Past the limit for sending a table to every task, a heavy customer is still split."""
+    monkeypatch.setattr(features, "BROADCAST_CUSTOMERS", 100)
+    test_heavy_customer_is_split_over_tasks(spark)
+    rows = spark.range(1000).select(
+        F.col("id").cast("string").alias("CustomerId"), F.lit(1.0).alias("Amount"),
+        F.lit("2024-01-01T00:00:00Z").alias("TransactionStartTime"))
+    for joined in (features.attach_aggregates(rows, customer_aggregates(rows)),
+                   features.loan_training_set(rows)):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "ShuffledHashJoin" in plan and "Sort " not in plan
+        assert joined.count() == 1000
+
+
 def delivered_files(rows: list[tuple], files: int) -> dict[str, list[tuple]]:
     """The rows as lines of CSV exports."""
     names = [f"export-{i}.csv" for i in range(files)]
