@@ -55,8 +55,23 @@ def null_profile(df: DataFrame) -> DataFrame:
     return agg.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
+# Whole rows that one task compares with each other.
+COMPARED_ROWS = 500_000
+
+
+def _in_small_shares(df: DataFrame) -> DataFrame:
+    """The rows dealt by value, with more tasks for more rows; equal rows stay together.
+
+    Numbers with a fraction take no part: grouping counts 0.0 and -0.0 as equal, dealing does not.
+    """
+    keys = [f.name for f in df.schema if not isinstance(f.dataType, T.DoubleType | T.FloatType)]
+    rows = df.count()
+    return df.repartition(1 + rows // COMPARED_ROWS, *keys) if keys and rows > COMPARED_ROWS else df
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Total rows, distinct rows (nulls equal) and rows repeating an earlier one."""
+    df = _in_small_shares(df)
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.sum("_n").cast("long").alias("row_count"),
                       F.count(F.lit(1)).cast("long").alias("distinct_rows")).select(
