@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorecast.operators import customers as C
+from scorecast.operators import features
 from scorecast.plans import customers as plans
 from scorecast.plans.sql import load
 from tests.oracle import assert_matches_sql
@@ -60,6 +61,22 @@ def test_edge_customers(spark):
     assert last == {"A": 40.0, "B": 500.0, "C": -30.0, "D": None}
 
 
+def test_last_values_sort_only_rows_that_may_hold_one(spark, monkeypatch, capsys):
+    monkeypatch.setattr(features, "BROADCAST_CUSTOMERS", 1)
+    # Made-up rows: the last one of "A" and "B" has no amount, and "C" has no values at all.
+    rows = [(f"T{i:03}", c, None if i == 199 else float(i), f"2024-01-01 00:{i // 60:02}:{i % 60:02}")
+            for i in range(200) for c in "AB"] + [(None, "C", None, None)] * 2
+    last = C.customer_last_row(spark.createDataFrame(
+        rows, "TransactionId string, CustomerId string, Amount double, TransactionStartTime string"))
+    last.explain()
+    plan = capsys.readouterr().out
+    # Nothing is sorted below the join that picks the rows.
+    assert "Sort" not in plan[plan.index("ShuffledHashJoin"):]
+    end = "2024-01-01 00:03:19"
+    assert {tuple(r) for r in last.collect()} == {
+        ("T199", "A", 198.0, end), ("T199", "B", 198.0, end), (None, "C", None, None)}
+
+
 def test_average_rank_matches_pandas(spark):
     import pandas as pd
     from hypothesis import given, settings, strategies as st
